@@ -55,7 +55,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every data line split into string fields, with its field count; nothing rejected."""
     fields = split_csv(F.col("line"))
     return (data_lines(lines)
-            .select("line_id", "entity", "batch_id", "landed_at", "line_no",
+            .select("line_id", "entity", "batch_id", "landed_at", "line_no", "line",
                     fields.alias("fields"))
             .withColumn("field_count", F.size("fields")))
 

@@ -95,22 +95,27 @@ def _failed_column(entity_col: Column) -> Column:
     return expr
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Data lines of accepted batches that staging cannot load, with the first
-    reason (too_many_fields, null_key, bad_value) and the column at fault."""
-    accepted = landing.accepted_lines(lines, landing.staging_headers())
-    parsed = landing.parsed_lines(accepted).withColumn(
-        "_width", landing.entity_width(F.col("entity")))
+def quarantine_reasons(parsed: DataFrame) -> DataFrame:
+    """Parsed data lines that staging cannot load, with the first reason
+    (too_many_fields, null_key, bad_value), the column at fault for a bad
+    value, and the raw line."""
+    width = landing.entity_width(F.col("entity"))
     required = F.col("entity").isin([n for n, e in ENTITIES.items() if e.key_required])
     failed_column = _failed_column(F.col("entity"))
-    reason = (F.when(F.col("field_count") > F.col("_width"), F.lit("too_many_fields"))
+    reason = (F.when(F.col("field_count") > width, F.lit("too_many_fields"))
               .when(required & field(F.col("fields"), 0).isNull(), F.lit("null_key"))
               .when(failed_column.isNotNull(), F.lit("bad_value")))
     return (parsed.withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .withColumn("column", F.when(F.col("reason") == "bad_value", failed_column))
-            .select("line_id", "entity", "batch_id", "reason", "column"))
+            .select("line_id", "entity", "batch_id", "reason", "column", "line"))
+
+
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Data lines of accepted batches (declared headers) that staging cannot load."""
+    accepted = landing.accepted_lines(lines, landing.staging_headers())
+    return quarantine_reasons(landing.parsed_lines(accepted))
 
 
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine(landed_lines(spark, root))
+    return quarantine(landed_lines(spark, root)).drop("line")
