@@ -27,7 +27,7 @@ class QualityGateError(RuntimeError):
         self.report = report
 
 
-def _clock(as_of) -> Column:
+def run_clock(as_of) -> Column:
     """The run's clock: a given instant, or the query's start time."""
     if as_of is None:
         return F.current_timestamp()
@@ -92,7 +92,7 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def future_timestamps(df: DataFrame, column: str = "timestamp", as_of=None) -> DataFrame:
     """One row: invalid_dates, rows stamped strictly after ``as_of``, and passed."""
-    return (df.agg(F.count_if(F.col(column) > _clock(as_of)).alias("invalid_dates"))
+    return (df.agg(F.count_if(F.col(column) > run_clock(as_of)).alias("invalid_dates"))
             .withColumn("passed", F.col("invalid_dates") == 0))
 
 
@@ -127,7 +127,7 @@ def quality_report(fact: DataFrame, products: DataFrame, customers: DataFrame,
         F.count_if(rating.isNotNull() & ((rating < low) | (rating > high))).alias("_rating"),
         F.count_if(F.col("_p").isNull()).alias("_orphan_product"),
         F.count_if(F.col("_c").isNull()).alias("_orphan_customer"),
-        F.count_if(F.col("timestamp") > _clock(as_of)).alias("_future"),
+        F.count_if(F.col("timestamp") > run_clock(as_of)).alias("_future"),
     )
     dup_groups = duplicate_rows(fact).agg(F.count(F.lit(1)).alias("_dups"))
     # Two one-row aggregates become one row without a join.

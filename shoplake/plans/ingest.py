@@ -119,3 +119,132 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(landed_lines(spark, root)).drop("line")
+
+
+# --- reference SQL ---------------------------------------------------------------
+
+_WIDTHS = " ".join(f"WHEN '{n}' THEN {e.width}" for n, e in ENTITIES.items())
+_HEADERS = " ".join(f"WHEN '{n}' THEN '{e.header}'" for n, e in ENTITIES.items())
+_TOKENS = """regexp_extract_all(',' || line, ',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)', 1)"""
+_UNQUOTE = ("""list_transform(TOKENS, lambda x: CASE WHEN starts_with(x, '"') THEN """
+            """replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"') """
+            """|| regexp_extract(x, '^"(?:[^"]|"")*"(.*)$', 1) ELSE x END)""").replace("TOKENS", _TOKENS)
+
+DELIVERIES_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY entity, batch_id ORDER BY landed_at, first_line_id) > 1 AS repeat
+FROM (SELECT entity, batch_id, landed_at, min(line_id) AS first_line_id,
+             max(CASE WHEN line_no = 1 THEN line END) AS header
+      FROM landed_csv_lines GROUP BY entity, batch_id, landed_at)
+"""
+
+_ACCEPTED = f"""
+SELECT l.* FROM landed_csv_lines l JOIN ({DELIVERIES_SQL}) d USING (entity, batch_id, landed_at)
+WHERE NOT d.repeat AND d.header = CASE l.entity {_HEADERS} END
+"""
+
+_PARSED = f"""
+SELECT *, {_UNQUOTE} AS fields, len({_TOKENS}) AS field_count, CASE entity {_WIDTHS} END AS width
+FROM SOURCE WHERE line_no > 1 AND line <> ''
+"""
+
+READ_LANDED_CSV_SQL = f"""
+SELECT line_id, entity, batch_id, landed_at, line_no, fields, CAST(field_count AS INTEGER) AS field_count
+FROM ({_PARSED.replace('SOURCE', 'landed_csv_lines')})
+"""
+
+MALFORMED_CSV_ROWS_SQL = f"""
+SELECT line_id, entity, CAST(field_count AS INTEGER) AS field_count, width
+FROM ({_PARSED.replace('SOURCE', 'landed_csv_lines')}) WHERE field_count > width
+"""
+
+HEADER_MISMATCH_BATCHES_SQL = f"""
+SELECT entity, batch_id, landed_at, header FROM (
+  SELECT *, first_value(header) OVER (PARTITION BY entity ORDER BY landed_at, batch_id, first_line_id) AS expected
+  FROM ({DELIVERIES_SQL}))
+WHERE header IS DISTINCT FROM expected
+"""
+
+LANDING_BATCH_SUMMARY_SQL = f"""
+WITH d AS (SELECT *, first_value(header) OVER (PARTITION BY entity ORDER BY landed_at, batch_id, first_line_id)
+                     AS expected FROM ({DELIVERIES_SQL})),
+c AS (SELECT entity, batch_id, landed_at,
+             count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_lines,
+             count(*) FILTER (WHERE line = '') AS blank_lines,
+             count(*) FILTER (WHERE line_no > 1 AND line <> ''
+                              AND len({_TOKENS}) > CASE entity {_WIDTHS} END) AS malformed_lines
+      FROM landed_csv_lines GROUP BY ALL)
+SELECT d.entity, d.batch_id, d.landed_at,
+       CASE WHEN d.repeat THEN 'repeat' WHEN d.header IS DISTINCT FROM d.expected THEN 'header_mismatch'
+            ELSE 'accepted' END AS status, c.data_lines, c.blank_lines, c.malformed_lines
+FROM d JOIN c USING (entity, batch_id, landed_at)
+"""
+
+ARRIVAL_ROW_NUMBERS_SQL = """
+SELECT line_id, entity, row_number() OVER (PARTITION BY entity ORDER BY landed_at, line_id) AS row_number
+FROM landed_csv_lines WHERE line_no > 1 AND line <> ''
+"""
+
+_KEPT = f"""
+SELECT *, CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS key,
+       row_number() OVER (PARTITION BY entity ORDER BY landed_at, line_id) AS position
+FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')}) WHERE field_count <= width
+"""
+
+REPAIR_KEYS_SQL = f"""
+WITH k AS ({_KEPT}),
+r AS (SELECT DISTINCT entity FROM (SELECT entity, key FROM k GROUP BY ALL HAVING count(*) > 1))
+SELECT line_id, k.entity, key AS key_before,
+       CASE WHEN r.entity IS NOT NULL THEN position ELSE key END AS key_after
+FROM k LEFT JOIN r ON r.entity = k.entity
+"""
+
+
+def _convert_sql(expr: str, type_name: str) -> str:
+    if type_name == "bigint":
+        return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS BIGINT) END"
+    if type_name == "double":
+        return (f"CASE WHEN regexp_full_match({expr}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({expr} AS DOUBLE) END")
+    if type_name == "timestamp":
+        return (f"coalesce(CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                f"THEN TRY_STRPTIME({expr}, '%Y-%m-%d %H:%M:%S') END, "
+                f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+                f"THEN TRY_STRPTIME({expr}, '%Y-%m-%dT%H:%M:%SZ') END)")
+    if type_name == "boolean":
+        return f"CASE {expr} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return expr
+
+
+_ORDER_FIELDS = ENTITIES["orders"].schema.fields
+CONFORM_TYPES_SQL = f"""
+SELECT line_id,
+       {', '.join(_convert_sql(f"NULLIF(fields[{i + 1}], '')", f.dataType.simpleString()) + ' AS ' + f.name
+                  for i, f in enumerate(_ORDER_FIELDS))},
+       CAST({' + '.join(f"(NULLIF(fields[{i + 1}], '') IS NOT NULL AND "
+                        f"({_convert_sql(f'NULLIF(fields[{i + 1}], %s)' % repr(''), f.dataType.simpleString())}) IS NULL)::INT"
+                        for i, f in enumerate(_ORDER_FIELDS) if f.dataType.simpleString() != 'string')}
+            AS INTEGER) AS failed_fields
+FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')}) WHERE entity = 'orders' AND field_count <= width
+"""
+
+
+def _first_failed_sql() -> str:
+    cases = []
+    for name, e in ENTITIES.items():
+        checks = [f"WHEN NULLIF(fields[{i + 1}], '') IS NOT NULL AND "
+                  f"({_convert_sql(f'NULLIF(fields[{i + 1}], %s)' % repr(''), f.dataType.simpleString())}) IS NULL "
+                  f"THEN '{f.name}'"
+                  for i, f in enumerate(e.schema.fields) if f.dataType.simpleString() != "string"]
+        cases.append(f"WHEN entity = '{name}' THEN (CASE {' '.join(checks)} END)")
+    return f"CASE {' '.join(cases)} END"
+
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT line_id, entity, batch_id, reason, CASE WHEN reason = 'bad_value' THEN failed END AS "column" FROM (
+  SELECT *, CASE WHEN field_count > width THEN 'too_many_fields'
+                 WHEN entity IN ('customers', 'products') AND NULLIF(fields[1], '') IS NULL THEN 'null_key'
+                 WHEN failed IS NOT NULL THEN 'bad_value' END AS reason
+  FROM (SELECT *, {_first_failed_sql()} AS failed
+        FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')})))
+WHERE reason IS NOT NULL
+"""
