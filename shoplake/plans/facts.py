@@ -174,6 +174,25 @@ def fact_rebuild_drift_job(spark: SparkSession, root: str,
     return stale.unionByName(missing).select("side", *rebuild.columns)
 
 
+def popularity_daily_replay_job(spark: SparkSession, root: str,
+                                first_day: str = "2023-01-01", last_day: str = "2024-12-31") -> DataFrame:
+    """The fact table after one incremental load per day, replayed in one job.
+
+    Each day's append lands in its own ``load_day`` partition of a new fact
+    table; the result is the whole table.
+    """
+    import datetime as dt
+
+    from shoplake.operators.replay import replay_daily_loads
+
+    t = shop_tables(spark, root)
+    rows = replay_daily_loads(t.events, t.reviews, t.products, t.orders, t.customers,
+                              dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day))
+    path = f"{work_dir(spark, 'replay')}/fact_product_popularity"
+    rows.write.partitionBy("load_day").mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(*rows.columns[:-1])
+
+
 # --- checks over the loaded fact table ---------------------------------------
 
 def row_count_job(spark: SparkSession, root: str) -> DataFrame:
