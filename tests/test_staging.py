@@ -146,3 +146,14 @@ def test_pipeline_stops_before_fact_load_when_staging_fails(spark):
     with pytest.raises(StagingFailedError):
         run_pipeline(spark, landed(spark, deliveries), root, AS_OF)
     assert not storage.table_exists(spark, fact_path(root))
+
+
+def test_reset_tables_empties_only_the_named_ones(spark):
+    from shoplake.plans.staging import reset_tables
+    root = work_dir(spark, "test-reset")
+    zone.land(spark, landed(spark, clean_deliveries()), f"{root}/landing")
+    for name in ["customers", "products"]:
+        stage(spark, f"{root}/landing", f"{root}/warehouse", name)
+    reset_tables(spark, f"{root}/warehouse", ["customers"])
+    assert read_staged(spark, f"{root}/warehouse", "customers").count() == 0
+    assert read_staged(spark, f"{root}/warehouse", "products").count() == 2
