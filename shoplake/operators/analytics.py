@@ -170,3 +170,27 @@ def approx_key_check(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFra
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def repeat_purchase_rate(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category and month of a pair's first order: customer and
+    product pairs that ordered, and how many ordered the same product again
+    in a later order."""
+    pairs = (orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+                          & F.col("order_date").isNotNull())
+             .groupBy("customer_id", "product_id")
+             .agg(F.min("order_date").alias("_first"), F.count_distinct("order_id").alias("_orders")))
+    categories = products.select("product_id", "category").distinct()
+    return (pairs.join(categories, "product_id", "left")
+            .groupBy("category", F.trunc("_first", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_orders") > 1).alias("repeat_buyers"))
+            .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers")))
+
+
+def backfill_profile(loads: DataFrame) -> DataFrame:
+    """Per load day of a replayed fact: rows loaded, rows for events of earlier
+    days (late data or late first reviews), and the largest lag in days."""
+    lag = F.datediff(F.col("load_day"), F.to_date("timestamp"))
+    return (loads.groupBy("load_day")
+            .agg(F.count(F.lit(1)).alias("loaded_rows"), F.count_if(lag > 0).alias("late_rows"),
+                 F.max(lag).alias("max_lag_days")))

@@ -117,6 +117,41 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return quarantine_reasons(landing.parsed_lines(accepted))
 
 
+def staging_load_report(lines: DataFrame) -> DataFrame:
+    """A dry run of staging for every entity, from the landed lines alone.
+
+    Per entity: deliveries by status, data lines of accepted batches, lines
+    kept, quarantined lines by first reason, and whether keys repeat (so
+    staging would renumber them).
+    """
+    d = landing.deliveries(lines, landing.staging_headers())
+    per_delivery = d.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("status") == "accepted").alias("accepted"),
+        F.count_if(F.col("status") == "repeat").alias("repeats"),
+        F.count_if(F.col("status") == "header_mismatch").alias("header_mismatches"))
+    parsed = landing.parsed_lines(landing.accepted_lines(lines, landing.staging_headers()))
+    reasons = quarantine_reasons(parsed).groupBy("entity").agg(
+        F.count_if(F.col("reason") == "too_many_fields").alias("too_many_fields"),
+        F.count_if(F.col("reason") == "null_key").alias("null_key"),
+        F.count_if(F.col("reason") == "bad_value").alias("bad_value"))
+    kept = parsed.where(F.col("field_count") <= landing.entity_width(F.col("entity")))
+    per_line = kept.groupBy("entity").agg(F.count(F.lit(1)).alias("kept_lines"))
+    renumbered = (cleaning.repeated_key_groups(kept.withColumn("_key", cleaning.first_field_key()),
+                                               ["entity"], "_key")
+                  .withColumn("renumbered", F.lit(True)))
+    counts = ["deliveries", "accepted", "repeats", "header_mismatches", "kept_lines",
+              "too_many_fields", "null_key", "bad_value"]
+    return (per_delivery.join(per_line, "entity", "left").join(reasons, "entity", "left")
+            .join(renumbered, "entity", "left")
+            .fillna(0, subset=counts).fillna(False, subset=["renumbered"])
+            .select("entity", *counts, "renumbered"))
+
+
+def staging_load_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return staging_load_report(landed_lines(spark, root))
+
+
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(landed_lines(spark, root)).drop("line")
 
@@ -248,3 +283,22 @@ SELECT line_id, entity, batch_id, reason, CASE WHEN reason = 'bad_value' THEN fa
         FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')})))
 WHERE reason IS NOT NULL
 """
+
+STAGING_LOAD_REPORT_SQL = f"""
+WITH d AS (SELECT *, header = CASE entity {_HEADERS} END AS header_ok FROM ({DELIVERIES_SQL})),
+dl AS (SELECT entity, count(*) AS deliveries,
+              count(*) FILTER (WHERE NOT repeat AND header_ok) AS accepted,
+              count(*) FILTER (WHERE repeat) AS repeats,
+              count(*) FILTER (WHERE NOT repeat AND NOT header_ok) AS header_mismatches
+       FROM d GROUP BY entity),
+k AS (SELECT entity, count(*) AS kept_lines FROM ({_KEPT}) GROUP BY entity),
+q AS (SELECT entity, count(*) FILTER (WHERE reason = 'too_many_fields') AS too_many_fields,
+             count(*) FILTER (WHERE reason = 'null_key') AS null_key,
+             count(*) FILTER (WHERE reason = 'bad_value') AS bad_value
+      FROM ({QUARANTINE_BAD_ROWS_SQL}) GROUP BY entity),
+r AS (SELECT DISTINCT entity FROM (SELECT entity, key FROM ({_KEPT}) GROUP BY ALL HAVING count(*) > 1))
+SELECT dl.entity, deliveries, accepted, repeats, header_mismatches, coalesce(kept_lines, 0) AS kept_lines,
+       coalesce(too_many_fields, 0) AS too_many_fields, coalesce(null_key, 0) AS null_key,
+       coalesce(bad_value, 0) AS bad_value, r.entity IS NOT NULL AS renumbered
+FROM dl LEFT JOIN k USING (entity) LEFT JOIN q USING (entity) LEFT JOIN r ON r.entity = dl.entity
+"""

@@ -132,6 +132,22 @@ def review_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.review_coverage(t.products, t.reviews)
 
 
+def repeat_purchase_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    t = shop_tables(spark, root)
+    return analytics.repeat_purchase_rate(t.orders, t.products)
+
+
+def fact_backfill_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the daily loads of 2023-2024 back-fill the fact with late data."""
+    import datetime as dt
+
+    from shoplake.operators.replay import replay_daily_loads
+    t = shop_tables(spark, root)
+    loads = replay_daily_loads(t.events, t.reviews, t.products, t.orders, t.customers,
+                               dt.date(2023, 1, 1), dt.date(2024, 12, 31))
+    return analytics.backfill_profile(loads)
+
+
 def approx_distinct_customers_per_product_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_distinct_customers(shop_tables(spark, root).events)
 
@@ -324,3 +340,15 @@ for _t in TABLE_ORDER:
             f"(WHERE {profiles.TIME_COLUMNS[_t]} > TIMESTAMP '{HISTORY_CLOSE}') FROM {_t}")
 SOURCE_QUALITY_GATE_SQL = ("SELECT table_name, check_name, violations, violations = 0 AS passed FROM ("
                            + "\nUNION ALL\n".join(_SOURCE_CHECKS) + ")")
+
+REPEAT_PURCHASE_RATE_SQL = """
+SELECT category, CAST(date_trunc('month', first_order) AS DATE) AS month, count(*) AS buyers,
+       count(*) FILTER (WHERE orders > 1) AS repeat_buyers,
+       (count(*) FILTER (WHERE orders > 1))::DOUBLE / count(*) AS repeat_rate
+FROM (SELECT customer_id, product_id, min(order_date) AS first_order, count(DISTINCT order_id) AS orders
+      FROM shop_orders
+      WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
+      GROUP BY customer_id, product_id) o
+LEFT JOIN (SELECT DISTINCT product_id, category FROM shop_products) p USING (product_id)
+GROUP BY ALL
+"""
