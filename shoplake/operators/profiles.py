@@ -104,28 +104,36 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _reference_flags(child: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The child with ``_known_customer`` and ``_known_product`` markers."""
+def _reference_flags(child: DataFrame, customers: DataFrame, products: DataFrame,
+                     keep=("customer_id", "product_id")) -> DataFrame:
+    """The child's ``keep`` columns with ``_known_customer`` and ``_known_product`` markers."""
     ckeys = customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True))
     pkeys = products.select("product_id").distinct().withColumn("_known_product", F.lit(True))
-    return (child.select("customer_id", "product_id")
+    return (child.select(*keep)
             .join(ckeys, "customer_id", "left").join(pkeys, "product_id", "left"))
 
 
 def orphan_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per child table and relation: null ids, unknown-id rows and distinct unknown ids."""
+    """Per child table and relation: null ids, unknown-id rows and distinct unknown ids.
+
+    Each child is scanned once; both relations are counted in one aggregate.
+    """
     frames = []
+    relations = [("customer", "customer_id", "_known_customer"), ("product", "product_id", "_known_product")]
     for name in CHILD_TABLES:
         flagged = _reference_flags(tables[name], tables["shop_customers"], tables["shop_products"])
-        for relation, key, marker in [("customer", "customer_id", "_known_customer"),
-                                      ("product", "product_id", "_known_product")]:
+        metrics = []
+        for relation, key, marker in relations:
             unknown = F.col(key).isNotNull() & F.col(marker).isNull()
-            frames.append(flagged.agg(
-                F.count_if(F.col(key).isNull()).alias("null_ids"),
-                F.count_if(unknown).alias("unknown_rows"),
-                F.count_distinct(F.when(unknown, F.col(key))).alias("unknown_ids"))
-                .select(F.lit(name).alias("child_table"), F.lit(relation).alias("relation"),
-                        "null_ids", "unknown_rows", "unknown_ids"))
+            metrics += [F.count_if(F.col(key).isNull()).alias(f"{relation}_null"),
+                        F.count_if(unknown).alias(f"{relation}_rows"),
+                        F.count_distinct(F.when(unknown, F.col(key))).alias(f"{relation}_ids")]
+        rows = F.array(*[F.struct(F.lit(relation).alias("relation"),
+                                  F.col(f"{relation}_null").alias("null_ids"),
+                                  F.col(f"{relation}_rows").alias("unknown_rows"),
+                                  F.col(f"{relation}_ids").alias("unknown_ids"))
+                         for relation, _, _ in relations])
+        frames.append(flagged.agg(*metrics).select(F.lit(name).alias("child_table"), F.inline(rows)))
     return _union(frames)
 
 
@@ -143,28 +151,31 @@ def future_timestamps(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
 
 def source_gate(tables: Mapping[str, DataFrame], as_of=None,
                 rating_low: int = 1, rating_high: int = 5) -> DataFrame:
-    """Repeat, key, reference, rating and clock checks of every staged table."""
-    frames = []
-
-    def check(name: str, check_name: str, violations: DataFrame) -> None:
-        frames.append(violations.select(F.lit(name).alias("table_name"),
-                                        F.lit(check_name).alias("check_name"),
-                                        F.col("v").cast("long").alias("violations")))
+    """Repeat, key, reference, rating and clock checks of every staged table.
 
+    Each table is read twice: once for the whole-row duplicate grouping and
+    once for one aggregate holding every other check.
+    """
+    frames = []
     for name, df in tables.items():
-        rows = _whole_row_counts(df)
-        check(name, "duplicate_rows", rows.select((F.col("row_count") - F.col("distinct_rows")).alias("v")))
-        check(name, "null_key", df.agg(F.count_if(F.col(_key(df)).isNull()).alias("v")))
+        checks = [("null_key", F.count_if(F.col(_key(df)).isNull()))]
+        source = df
         if name in CHILD_TABLES:
-            flagged = _reference_flags(df, tables["shop_customers"], tables["shop_products"])
-            check(name, "orphan_ids", flagged.agg(F.count_if(
+            source = _reference_flags(df, tables["shop_customers"], tables["shop_products"],
+                                      keep=df.columns)
+            checks.append(("orphan_ids", F.count_if(
                 F.col("customer_id").isNull() | F.col("_known_customer").isNull()
-                | F.col("product_id").isNull() | F.col("_known_product").isNull()).alias("v")))
+                | F.col("product_id").isNull() | F.col("_known_product").isNull())))
         if name == "product_reviews":
             r = F.col("rating")
-            check(name, "rating_range", df.agg(F.count_if(
-                r.isNotNull() & ((r < rating_low) | (r > rating_high))).alias("v")))
+            checks.append(("rating_range", F.count_if(r.isNotNull() & ((r < rating_low) | (r > rating_high)))))
         if name in TIME_COLUMNS:
-            check(name, "future_timestamps",
-                  df.agg(F.count_if(F.col(TIME_COLUMNS[name]) > run_clock(as_of)).alias("v")))
+            checks.append(("future_timestamps", F.count_if(F.col(TIME_COLUMNS[name]) > run_clock(as_of))))
+        fused = source.agg(*[expr.alias(check) for check, expr in checks])
+        repeats = _whole_row_counts(df).select((F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
+        both = (fused.unionByName(repeats, allowMissingColumns=True)
+                .agg(*[F.max(c).alias(c) for c in ["duplicate_rows"] + [c for c, _ in checks]]))
+        rows = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("violations"))
+                         for c in ["duplicate_rows"] + [c for c, _ in checks]])
+        frames.append(both.select(F.lit(name).alias("table_name"), F.inline(rows)))
     return _union(frames).withColumn("passed", F.col("violations") == 0)
