@@ -105,7 +105,7 @@ def replay_key_repair(kept: DataFrame, key: str = "key", batch: str = "batch_ind
     of them lies in ``1..n_r``. For every key, consecutive occurrences
     (sorted by batch) give pairs ``(a, b)``; the earliest ``j`` with a repeat
     after ``r`` is the least ``b`` over pairs with ``a > r``. The walk over
-    runs then touches one row per batch on the driver.
+    runs then touches one row per batch on the Spark driver.
 
     Input columns: ``key`` (BIGINT or NULL), ``batch`` (1..J in run order),
     ``position`` (gapless arrival order over all batches).

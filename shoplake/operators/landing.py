@@ -38,11 +38,8 @@ def entity_width(entity: Column) -> Column:
     return _entity_map({name: e.width for name, e in ENTITIES.items()})[entity]
 
 
-def declared_header(entity: Column) -> Column:
-    return _entity_map({name: e.header for name, e in ENTITIES.items()})[entity]
-
-
-def is_data_line(lines: DataFrame | None = None) -> Column:
+def is_data_line() -> Column:
+    """Lines after the header that are not empty."""
     return (F.col("line_no") > 1) & (F.col("line") != "")
 
 
@@ -115,20 +112,13 @@ def accepted_lines(lines: DataFrame, expected_headers: Mapping[str, str] | None
 def kept_lines(lines: DataFrame, expected_headers: Mapping[str, str] | None = None) -> DataFrame:
     """Data lines of accepted deliveries that staging keeps, split into fields.
 
-    Lines with more fields than the entity's width are left out (see
-    :func:`rejected_lines`); shorter lines are kept and read as NULL-padded.
+    Lines with more fields than the entity's width are left out; shorter
+    lines are kept and read as NULL-padded.
     """
     parsed = parsed_lines(accepted_lines(lines, expected_headers))
     return parsed.where(F.col("field_count") <= entity_width(F.col("entity")))
 
 
-def rejected_lines(lines: DataFrame, expected_headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Data lines of accepted deliveries with too many fields, raw text kept."""
-    accepted = data_lines(accepted_lines(lines, expected_headers))
-    return (accepted.withColumn("field_count", field_count(F.col("line")))
-            .where(F.col("field_count") > entity_width(F.col("entity"))))
-
-
 def staging_headers() -> dict[str, str]:
     """The declared header of every entity, which staging requires."""
     return {name: e.header for name, e in ENTITIES.items()}

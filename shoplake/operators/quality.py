@@ -107,9 +107,6 @@ def orphan_report(fact: DataFrame, products: DataFrame, customers: DataFrame) ->
     return unknown_products.unionByName(unknown_customers).select("relation", "id", "rows")
 
 
-GATE_CHECKS = ["duplicate_rows", "null_values", "rating_range", "orphan_ids", "future_timestamps"]
-
-
 def quality_report(fact: DataFrame, products: DataFrame, customers: DataFrame,
                    as_of=None, low: float = 0.0, high: float = 5.0) -> DataFrame:
     """The five gate checks over the fact table, one row each, in gate order.

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shoplake.operators import facts, quality
 from shoplake.plans.fact_load import create_fact_table, load_new_facts, read_fact, append_rows
 from shoplake.session import work_dir
-from shoplake.sources import storage
 from shoplake.sources.tables import ShopTables, shop_tables
 
 EARLIER_RUNS_CUTOFF = "2024-07-01 00:00:00"
@@ -255,11 +254,7 @@ def duplicate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_keys(shop_tables(spark, root).events, ["behavior_id"])
 
 
-def fact_table_exists(spark: SparkSession, path: str) -> bool:
-    return storage.table_exists(spark, path)
-
-
-# --- reference SQL -------------------------------------------------------------
+# --- result SQL: the same results stated in plain SQL ------------------------
 
 _ENGAGED = "event_type IS NOT NULL AND event_type <> 'view' AND event_timestamp IS NOT NULL"
 
@@ -270,7 +265,7 @@ _ROUNDED_MEAN = ("CASE WHEN n > 0 THEN sign(total) * CAST((200 * abs(total) + n)
 
 def popularity_sql(events: str = "customer_behaviour", reviews: str = "product_reviews",
                    orders: str = "shop_orders") -> str:
-    """Reference SQL of the popularity fact over the named relations."""
+    """SQL stating the popularity fact over the named relations."""
     return f"""
 SELECT DISTINCT e.product_id, e.customer_id, p.product_name, p.category AS product_category,
        e.event_type AS interaction_type,

@@ -156,7 +156,7 @@ def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(landed_lines(spark, root)).drop("line")
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL: the same results stated in plain SQL ------------------------
 
 _WIDTHS = " ".join(f"WHEN '{n}' THEN {e.width}" for n, e in ENTITIES.items())
 _HEADERS = " ".join(f"WHEN '{n}' THEN '{e.header}'" for n, e in ENTITIES.items())

@@ -164,7 +164,7 @@ def approx_duplicate_key_check_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_key_check(_tables(spark, root))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL: the same results stated in plain SQL ------------------------
 
 def _per_table(template: str) -> str:
     keys = {"shop_customers": "customer_id", "shop_products": "product_id", "shop_orders": "order_id",

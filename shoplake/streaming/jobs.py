@@ -106,7 +106,7 @@ def streaming_landing_ingest_job(spark: SparkSession, root: str,
     return spark.read.schema(schema).parquet(typed).drop("batch_id")
 
 
-# --- reference SQL -------------------------------------------------------------------
+# --- result SQL: the same results stated in plain SQL ------------------------
 
 STREAMING_EVENT_DEDUP_SQL = "SELECT DISTINCT * FROM customer_behaviour"
 

@@ -1,4 +1,4 @@
-"""The popularity fact on a hand-worked case, and against reference SQL."""
+"""The popularity fact on a hand-worked case, and against the result SQL."""
 
 import datetime as dt
 
@@ -105,6 +105,6 @@ def test_equals_join_then_group_form(spark, data_root):
     "append_fact_rows", "fact_rebuild_drift", "fact_row_reconciliation", "popularity_by_product",
     "row_count", "duplicate_rows", "null_count", "null_profile", "rating_range", "orphan_customers",
     "future_timestamps", "orphan_report", "fact_quality_gate", "orphan_products", "duplicate_keys"])
-def test_against_reference_sql(spark, data_root, scale, name):
+def test_matches_result_sql(spark, data_root, scale, name):
     folder = data_dir(scale)
     assert_same_rows(getattr(jobs, f"{name}_job")(spark, folder), getattr(jobs, f"{name.upper()}_SQL"), folder)

@@ -122,12 +122,12 @@ def test_replay_keys_5_9_5_then_100(spark):
 @pytest.mark.parametrize("name", [
     "read_landed_csv", "malformed_csv_rows", "header_mismatch_batches", "landing_batch_summary",
     "arrival_row_numbers", "repair_keys", "conform_types", "quarantine_bad_rows"])
-def test_against_reference_sql(spark, data_root, name):
+def test_matches_result_sql(spark, data_root, name):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(ingest, f"{name}_job")(spark, folder), getattr(ingest, f"{name.upper()}_SQL"), folder)
 
 
-def test_land_csv_batch_against_reference_sql(spark, data_root):
+def test_land_csv_batch_matches_result_sql(spark, data_root):
     folder = data_dir("odd")
     assert_same_rows(runs.land_csv_batch_job(spark, folder), runs.LAND_CSV_BATCH_SQL, folder)
 

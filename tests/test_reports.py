@@ -18,7 +18,7 @@ EXACT = ["has_duplicate_key", "staged_table_profile", "source_key_duplicates", "
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_against_reference_sql(spark, data_root, scale, name):
+def test_matches_result_sql(spark, data_root, scale, name):
     folder = data_dir(scale)
     assert_same_rows(getattr(reports, f"{name}_job")(spark, folder),
                      getattr(reports, f"{name.upper()}_SQL"), folder)

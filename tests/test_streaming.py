@@ -28,7 +28,7 @@ def split_root(spark, data_root):
 @pytest.mark.parametrize("name", ["streaming_event_dedup", "streaming_event_counts_hourly",
                                   "streaming_quality_monitor", "streaming_popularity_append",
                                   "streaming_landing_ingest"])
-def test_one_file_per_batch_matches_reference(spark, data_root, split_root, name):
+def test_one_file_per_batch_matches_result_sql(spark, data_root, split_root, name):
     df = getattr(jobs, f"{name}_job")(spark, split_root, max_files_per_trigger=1)
     assert_same_rows(df, getattr(jobs, f"{name.upper()}_SQL"), data_dir("sf0.001"))
 
