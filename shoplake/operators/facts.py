@@ -76,12 +76,20 @@ def event_dimensions(events: DataFrame, products: DataFrame, customers: DataFram
                     "product_name", "category", "country"))
 
 
-def product_popularity(events: DataFrame, reviews: DataFrame, products: DataFrame,
-                       orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Product-popularity fact rows, distinct, in the fact table's column order."""
-    grain = (engaged_events(events)
-             .where(F.col("product_id").isNotNull())
-             .select(*GRAIN).distinct())
+def popularity_grain(events: DataFrame) -> DataFrame:
+    """Distinct (product, customer, event type, time) of engaged events with a product.
+
+    Partial aggregation on every task collapses re-delivered copies before
+    the shuffle.
+    """
+    return (engaged_events(events)
+            .where(F.col("product_id").isNotNull())
+            .select(*GRAIN).distinct())
+
+
+def enrich_grain(grain: DataFrame, reviews: DataFrame, products: DataFrame,
+                 orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fact rows for the given grain rows, in the fact table's column order."""
     ratings = product_ratings(reviews).select("product_id", "rating")
     product_attrs = (products.select("product_id", "product_name",
                                      F.col("category").alias("product_category"))
@@ -104,6 +112,34 @@ def product_popularity(events: DataFrame, reviews: DataFrame, products: DataFram
             .select(*FACT_COLUMNS))
 
 
+def product_popularity(events: DataFrame, reviews: DataFrame, products: DataFrame,
+                       orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Product-popularity fact rows, distinct, in the fact table's column order."""
+    return enrich_grain(popularity_grain(events), reviews, products, orders, customers)
+
+
+def _key_condition(left: DataFrame, keys: DataFrame, time_column: str, null_safe: bool):
+    pairs = [(left["product_id"], keys["product_id"]), (left["customer_id"], keys["customer_id"]),
+             (left[time_column], keys["timestamp"])]
+    return [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
+
+
+def new_popularity_rows(events: DataFrame, reviews: DataFrame, products: DataFrame,
+                        orders: DataFrame, customers: DataFrame, target: DataFrame,
+                        null_safe: bool = False) -> DataFrame:
+    """Popularity rows whose (product, customer, time) key is not in ``target``.
+
+    The key consists of grain columns only, so keys already loaded are
+    removed from the deduplicated grain before any dimension join: a daily
+    load joins just its new rows with products, ratings, orders and
+    customers, not the whole history.
+    """
+    keys = target.select(*FACT_KEY).distinct()
+    grain = popularity_grain(events)
+    fresh = grain.join(keys, _key_condition(grain, keys, "event_timestamp", null_safe), "left_anti")
+    return enrich_grain(fresh, reviews, products, orders, customers)
+
+
 def new_fact_rows(candidates: DataFrame, target: DataFrame, null_safe: bool = False) -> DataFrame:
     """Candidate fact rows whose (product, customer, time) key is not in ``target``.
 
@@ -112,21 +148,14 @@ def new_fact_rows(candidates: DataFrame, target: DataFrame, null_safe: bool = Fa
     not part of the key.
     """
     keys = target.select(*FACT_KEY).distinct()
-    if null_safe:
-        cond = [candidates[k].eqNullSafe(keys[k]) for k in FACT_KEY]
-    else:
-        cond = [candidates[k] == keys[k] for k in FACT_KEY]
-    return candidates.join(keys, cond, "left_anti")
+    return candidates.join(keys, _key_condition(candidates, keys, "timestamp", null_safe), "left_anti")
 
 
 def events_missing_from_fact(events: DataFrame, target: DataFrame) -> DataFrame:
     """Engaged events whose (product, customer, time) has no row in ``target``."""
     keys = target.select(*FACT_KEY).distinct()
     engaged = engaged_events(events)
-    cond = [engaged["product_id"] == keys["product_id"],
-            engaged["customer_id"] == keys["customer_id"],
-            engaged["event_timestamp"] == keys["timestamp"]]
-    return engaged.join(keys, cond, "left_anti")
+    return engaged.join(keys, _key_condition(engaged, keys, "event_timestamp", False), "left_anti")
 
 
 def dropped_fact_events(events: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:

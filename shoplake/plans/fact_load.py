@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators.facts import new_fact_rows
+from shoplake.operators.facts import new_fact_rows, new_popularity_rows
 from shoplake.schemas import FACT
 from shoplake.sources import storage
 
@@ -41,5 +41,18 @@ def load_new_facts(spark: SparkSession, path: str, candidates: DataFrame,
     return storage.append_table(spark, new_fact_rows(candidates, target, null_safe), path)
 
 
+def load_popularity(spark: SparkSession, path: str, events: DataFrame, reviews: DataFrame,
+                    products: DataFrame, orders: DataFrame, customers: DataFrame,
+                    null_safe: bool = False) -> DataFrame:
+    """One incremental popularity load: append rows whose key is new; return them.
+
+    Keys already in the table are removed from the event grain before the
+    dimension joins, so the work of a daily load follows its new rows.
+    """
+    target = storage.read_appended(spark, path)
+    rows = new_popularity_rows(events, reviews, products, orders, customers, target, null_safe)
+    return storage.append_table(spark, rows, path)
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_appended(spark, path)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import facts, quality
-from shoplake.plans.fact_load import create_fact_table, load_new_facts, read_fact, append_rows
+from shoplake.plans.fact_load import append_rows, create_fact_table, load_popularity, read_fact
 from shoplake.session import work_dir
 from shoplake.sources.tables import ShopTables, shop_tables
 
@@ -36,6 +36,13 @@ def popularity(t: ShopTables, events: DataFrame | None = None) -> DataFrame:
                                     t.reviews, t.products, t.orders, t.customers)
 
 
+def load(spark: SparkSession, path: str, t: ShopTables, events: DataFrame | None = None,
+         null_safe: bool = False) -> DataFrame:
+    """One incremental popularity load from the shop tables into ``path``."""
+    return load_popularity(spark, path, t.events if events is None else events,
+                           t.reviews, t.products, t.orders, t.customers, null_safe)
+
+
 def events_before(t: ShopTables, cutoff: str) -> DataFrame:
     return t.events.where(F.col("event_timestamp") < _ts(cutoff))
 
@@ -107,7 +114,7 @@ def _new_fact_table(spark: SparkSession) -> str:
 def _earlier_runs(spark: SparkSession, t: ShopTables, cutoff: str) -> str:
     """A fact table holding what earlier runs loaded from events before ``cutoff``."""
     path = _new_fact_table(spark)
-    load_new_facts(spark, path, popularity(t, events_before(t, cutoff)))
+    load(spark, path, t, events_before(t, cutoff))
     return path
 
 
@@ -116,7 +123,7 @@ def incremental_popularity_load_job(spark: SparkSession, root: str,
     """The rows one daily load appends to a fact table built by earlier runs."""
     t = shop_tables(spark, root)
     path = _earlier_runs(spark, t, cutoff)
-    return load_new_facts(spark, path, popularity(t))
+    return load(spark, path, t)
 
 
 def null_safe_incremental_load_job(spark: SparkSession, root: str,
@@ -124,7 +131,7 @@ def null_safe_incremental_load_job(spark: SparkSession, root: str,
     """As the incremental load, but a null customer matches a null customer."""
     t = shop_tables(spark, root)
     path = _earlier_runs(spark, t, cutoff)
-    return load_new_facts(spark, path, popularity(t), null_safe=True)
+    return load(spark, path, t, null_safe=True)
 
 
 def append_fact_rows_job(spark: SparkSession, root: str,
@@ -143,8 +150,8 @@ def fact_after_two_loads(spark: SparkSession, root: str,
     """The fact table after earlier runs and then two daily loads of all data."""
     t = shop_tables(spark, root)
     path = _earlier_runs(spark, t, cutoff)
-    load_new_facts(spark, path, popularity(t))
-    load_new_facts(spark, path, popularity(t))
+    load(spark, path, t)
+    load(spark, path, t)
     return read_fact(spark, path)
 
 
@@ -162,10 +169,9 @@ def fact_rebuild_drift_job(spark: SparkSession, root: str,
         return df.where(F.col(column).isNull() | (F.col(column) < ts))
 
     path = _new_fact_table(spark)
-    load_new_facts(spark, path, facts.product_popularity(
-        seen(t.events, "event_timestamp"), seen(t.reviews, "review_timestamp"),
-        t.products, seen(t.orders, "order_date"), t.customers))
-    load_new_facts(spark, path, popularity(t))
+    load_popularity(spark, path, seen(t.events, "event_timestamp"), seen(t.reviews, "review_timestamp"),
+                    t.products, seen(t.orders, "order_date"), t.customers)
+    load(spark, path, t)
     incremental = read_fact(spark, path).distinct()
     rebuild = popularity(t)
     stale = incremental.subtract(rebuild).withColumn("side", F.lit("stale"))
