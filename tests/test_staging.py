@@ -123,6 +123,10 @@ def test_pipeline_passes_and_reruns_cleanly(spark):
     assert read_fact(spark, fact_path(root)).count() == 2
     run_pipeline(spark, lines, root, AS_OF)
     assert read_fact(spark, fact_path(root)).count() == 2
+    # A new session reopening the same root sees the stored state and adds nothing.
+    fresh = spark.newSession()
+    run_pipeline(fresh, lines, root, AS_OF)
+    assert read_fact(fresh, fact_path(root)).count() == 2
 
 
 def test_pipeline_gate_fails_on_null_customer_then_on_duplicates(spark):

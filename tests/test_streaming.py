@@ -51,3 +51,28 @@ def test_dedup_resumes_without_repeating_rows(spark, split_root):
     assert out.count() == first == out.distinct().count()
     source = spark.read.parquet(f"{split_root}/customer_behaviour.parquet")
     assert first == source.distinct().count()
+
+
+def test_fact_sink_rerun_of_a_batch_adds_nothing(spark, split_root):
+    from shoplake.sources import storage
+    from shoplake.sources.tables import shop_tables
+    t = shop_tables(spark, split_root)
+    path = f"{work_dir(spark, 'test-stream-sink')}/fact"
+    sink = ev.append_new_fact_rows(spark, path, t.reviews, t.products, t.orders, t.customers)
+    batch = spark.read.parquet(f"{split_root}/customer_behaviour.parquet")
+    sink(batch, 0)
+    first = storage.read_appended(spark, path).count()
+    sink(batch, 0)
+    assert first > 0 and storage.read_appended(spark, path).count() == first
+
+
+def test_landing_sink_rerun_of_a_batch_adds_nothing(spark, split_root):
+    from shoplake.streaming.landing import ingest_batches
+    base = work_dir(spark, "test-stream-landing")
+    sink = ingest_batches(spark, f"{base}/landing", f"{base}/orders", f"{base}/quarantine")
+    batch = spark.read.parquet(f"{split_root}/landed_csv_lines.parquet")
+    sink(batch, 0)
+    first = spark.read.parquet(f"{base}/orders").count()
+    sink(batch, 0)
+    again = spark.read.parquet(f"{base}/orders")
+    assert first > 0 and again.count() == first == again.select("line_id").distinct().count()
