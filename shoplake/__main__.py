@@ -20,6 +20,7 @@ JOB_MODULES = ["shoplake.plans.facts", "shoplake.plans.ingest", "shoplake.plans.
 
 
 def find_job(name: str):
+    """The job function of that name."""
     for module_name in JOB_MODULES:
         module = importlib.import_module(module_name)
         job = getattr(module, f"{name}_job", None)
@@ -29,6 +30,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; return the exit code."""
     parser = argparse.ArgumentParser(prog="shoplake")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily", help="land, stage, load the fact and check it")

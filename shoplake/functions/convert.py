@@ -26,14 +26,17 @@ _ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 
 def to_bigint(text: Column) -> Column:
+    """BIGINT from optional sign and digits, else NULL."""
     return F.when(text.rlike(_INTEGER), text.try_cast(T.LongType()))
 
 
 def to_double(text: Column) -> Column:
+    """DOUBLE from a decimal number with optional exponent, else NULL."""
     return F.when(text.rlike(_DECIMAL), text.try_cast(T.DoubleType()))
 
 
 def to_timestamp_utc(text: Column) -> Column:
+    """TIMESTAMP from the two accepted forms read as UTC, else NULL."""
     plain = (F.when(text.rlike(_SPACE_FORM), text)
              .when(text.rlike(_ISO_FORM),
                    F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))))
@@ -41,6 +44,7 @@ def to_timestamp_utc(text: Column) -> Column:
 
 
 def to_boolean(text: Column) -> Column:
+    """BOOLEAN from exactly 'true' or 'false', else NULL."""
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
 
 

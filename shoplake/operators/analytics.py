@@ -27,6 +27,7 @@ def event_type_domain(events: DataFrame) -> DataFrame:
 
 
 def order_amount_range(orders: DataFrame) -> DataFrame:
+    """Range of non-missing amounts and counts of missing, zero and negative ones."""
     a = F.col("total_amount")
     present = a.isNotNull() & ~F.isnan(a)
     return orders.agg(F.min(F.when(present, a)).alias("min_amount"),
@@ -82,22 +83,26 @@ def _engagement(grouped) -> DataFrame:
 
 
 def category_daily_engagement(fact: DataFrame) -> DataFrame:
+    """Fact rows, customers and ordered rows per category and UTC day."""
     return _engagement(fact.groupBy("product_category", F.to_date("timestamp").alias("day")))
 
 
 def country_engagement(fact: DataFrame) -> DataFrame:
+    """Fact rows, customers and ordered share per stored country value."""
     return (_engagement(fact.groupBy("customer_country"))
             .withColumn("ordered_share", F.col("ordered_rows") / F.col("fact_rows"))
             .drop("ordered_rows"))
 
 
 def rating_by_order_flag(fact: DataFrame) -> DataFrame:
+    """Fact rows, rated rows and mean rating per order flag."""
     return fact.groupBy("was_ordered").agg(F.count(F.lit(1)).alias("fact_rows"),
                                            F.count("rating").alias("rated_rows"),
                                            F.avg("rating").alias("mean_rating"))
 
 
 def monthly_category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Dated order lines and revenue per month and each matching category."""
     categories = products.select("product_id", "category").distinct()
     return (orders.where(F.col("order_date").isNotNull())
             .join(categories, "product_id", "left")
@@ -106,6 +111,7 @@ def monthly_category_revenue(orders: DataFrame, products: DataFrame) -> DataFram
 
 
 def customer_order_summary(orders: DataFrame) -> DataFrame:
+    """Distinct orders, lines, spend and first and last order per customer."""
     return (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
                  F.sum("total_amount").alias("spend"),
@@ -113,6 +119,7 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
 
 
 def verified_rating_gap(reviews: DataFrame) -> DataFrame:
+    """Mean rating of verified and unverified reviews per product, and the gap."""
     v, r = F.col("verified_purchase"), F.col("rating")
     return (reviews.where(F.col("product_id").isNotNull() & r.isNotNull()).groupBy("product_id")
             .agg(F.avg(F.when(v, r)).alias("verified_mean"),
@@ -121,6 +128,7 @@ def verified_rating_gap(reviews: DataFrame) -> DataFrame:
 
 
 def review_coverage(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Products per stored category and how many have any review."""
     reviewed = (reviews.where(F.col("product_id").isNotNull()).select("product_id").distinct()
                 .withColumn("_reviewed", F.lit(True)))
     return (products.select("product_id", "category").distinct()
@@ -160,6 +168,7 @@ def top_products_by_events(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_key_check(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """Exact rows and estimated distinct first-column keys per table."""
     frames = []
     for name, df in tables.items():
         frames.append(df.agg(F.count(F.lit(1)).alias("rows"),

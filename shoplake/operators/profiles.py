@@ -45,6 +45,7 @@ def _whole_row_counts(df: DataFrame) -> DataFrame:
 
 
 def has_duplicate_key(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: whether some first-column value is on two or more rows (nulls too)."""
     frames = []
     for name, df in tables.items():
         key = _key(df)

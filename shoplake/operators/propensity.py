@@ -82,6 +82,7 @@ def _logged(df: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
+    """Fit the feature scaling and logistic regression on labelled pairs."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -97,6 +98,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def area_under_roc(model: PipelineModel, labelled: DataFrame) -> float:
+    """Area under the ROC curve of the model on labelled pairs."""
     scored = model.transform(_logged(labelled))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                          metricName="areaUnderROC").evaluate(scored)

@@ -55,4 +55,5 @@ def load_popularity(spark: SparkSession, path: str, events: DataFrame, reviews:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """All committed rows of the fact table."""
     return storage.read_appended(spark, path)

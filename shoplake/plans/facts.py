@@ -32,6 +32,7 @@ def _ts(value: str):
 
 
 def popularity(t: ShopTables, events: DataFrame | None = None) -> DataFrame:
+    """Popularity fact rows from the shop tables, optionally over a subset of the events."""
     return facts.product_popularity(t.events if events is None else events,
                                     t.reviews, t.products, t.orders, t.customers)
 
@@ -44,6 +45,7 @@ def load(spark: SparkSession, path: str, t: ShopTables, events: DataFrame | None
 
 
 def events_before(t: ShopTables, cutoff: str) -> DataFrame:
+    """Behaviour events stamped before ``cutoff``."""
     return t.events.where(F.col("event_timestamp") < _ts(cutoff))
 
 
@@ -55,23 +57,28 @@ def product_popularity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engaged_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour events that can feed the fact: not views, with a type and a time."""
     return facts.engaged_events(shop_tables(spark, root).events)
 
 
 def product_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows, rated rows and the rounded mean rating per reviewed product."""
     return facts.product_ratings(shop_tables(spark, root).reviews)
 
 
 def ordered_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and product pairs with at least one order, and their order rows."""
     return facts.ordered_pairs(shop_tables(spark, root).orders)
 
 
 def event_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Engaged events with product name and category and customer country."""
     t = shop_tables(spark, root)
     return facts.event_dimensions(t.events, t.products, t.customers)
 
 
 def dropped_fact_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Engaged events that yield no fact row, with the first reason."""
     t = shop_tables(spark, root)
     return facts.dropped_fact_events(t.events, t.products, t.reviews)
 
@@ -95,6 +102,7 @@ def fact_row_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popularity_by_product_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows, distinct customers and ordered rows per product and interaction type."""
     fact = popularity(shop_tables(spark, root))
     return (fact.groupBy("product_id", "interaction_type")
             .agg(F.count(F.lit(1)).alias("fact_rows"),
@@ -201,36 +209,44 @@ def popularity_daily_replay_job(spark: SparkSession, root: str,
 # --- checks over the loaded fact table ---------------------------------------
 
 def row_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the fact table after earlier runs and two daily loads."""
     return quality.row_count(fact_after_two_loads(spark, root))
 
 
 def duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of equal rows (nulls equal) in the fact table after two daily loads."""
     return quality.duplicate_rows(fact_after_two_loads(spark, root))
 
 
 def null_count_job(spark: SparkSession, root: str, column: str = "customer_country") -> DataFrame:
+    """Rows with a missing customer country in the fact table after two daily loads."""
     fact = fact_after_two_loads(spark, root)
     return fact.agg(F.count_if(quality.is_missing(fact, column)).alias("null_count"))
 
 
 def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the fact table after two daily loads."""
     return quality.null_counts(fact_after_two_loads(spark, root))
 
 
 def rating_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rating range and out-of-range count of the fact table after two daily loads."""
     return quality.value_range(fact_after_two_loads(spark, root), "rating", 0.0, 5.0)
 
 
 def orphan_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows (after two daily loads) whose customer is null or unknown."""
     t = shop_tables(spark, root)
     return quality.orphans(fact_after_two_loads(spark, root), t.customers, "customer_id").select("customer_id")
 
 
 def future_timestamps_job(spark: SparkSession, root: str, as_of: str = HISTORY_CLOSE) -> DataFrame:
+    """Fact rows (after two daily loads) stamped after the clock."""
     return quality.future_timestamps(fact_after_two_loads(spark, root), "timestamp", as_of)
 
 
 def orphan_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown product and customer ids of the fact table after two daily loads."""
     t = shop_tables(spark, root)
     return quality.orphan_report(fact_after_two_loads(spark, root), t.products, t.customers)
 

@@ -32,14 +32,17 @@ def read_landed_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_csv_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines with more CSV fields than their entity's declared width."""
     return landing.malformed_lines(landed_lines(spark, root))
 
 
 def header_mismatch_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries whose header differs from that of their entity's first delivery."""
     return landing.header_mismatches(landed_lines(spark, root))
 
 
 def landing_batch_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery with its status (accepted, repeat, header_mismatch) and line counts."""
     return landing.deliveries(landed_lines(spark, root)).select(
         "entity", "batch_id", "landed_at", "status", "data_lines", "blank_lines", "malformed_lines")
 
@@ -149,10 +152,12 @@ def staging_load_report(lines: DataFrame) -> DataFrame:
 
 
 def staging_load_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity, what staging would make of all landed batches, without writing."""
     return staging_load_report(landed_lines(spark, root))
 
 
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of accepted batches that staging cannot load, with reason and column."""
     return quarantine(landed_lines(spark, root)).drop("line")
 
 

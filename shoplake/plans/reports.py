@@ -26,26 +26,32 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # --- source checks -------------------------------------------------------------
 
 def has_duplicate_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each staged table's first column holds a value more than once."""
     return profiles.has_duplicate_key(_tables(spark, root))
 
 
 def staged_table_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, distinct and null first-column keys, and repeated rows per staged table."""
     return profiles.table_profile(_tables(spark, root))
 
 
 def source_key_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """First-column values on two or more rows of each staged table."""
     return profiles.key_duplicates(_tables(spark, root))
 
 
 def source_null_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of every staged table."""
     return profiles.null_profile(_tables(spark, root))
 
 
 def source_orphan_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Null and unknown customer and product references per child table."""
     return profiles.orphan_report(_tables(spark, root))
 
 
 def source_future_timestamps_job(spark: SparkSession, root: str, as_of: str = HISTORY_CLOSE) -> DataFrame:
+    """Rows stamped after the clock, and the latest time, per time column."""
     return profiles.future_timestamps(_tables(spark, root), as_of)
 
 
@@ -65,6 +71,7 @@ def enforce_source_gate(report: DataFrame) -> list[dict]:
 
 
 def review_rating_domain_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews rated outside the documented 1 to 5 scale."""
     r = F.col("rating")
     return (shop_tables(spark, root).reviews.where(r.isNotNull() & ((r < 1) | (r > 5)))
             .select("review_id", "product_id", "rating"))
@@ -72,67 +79,82 @@ def review_rating_domain_job(spark: SparkSession, root: str) -> DataFrame:
 
 def allowed_text_rows_job(spark: SparkSession, root: str,
                           columns=("first_name", "last_name", "city", "country")) -> DataFrame:
+    """Customers whose name, city and country hold only plain ASCII text."""
     return cleaning.filter_allowed_text(shop_tables(spark, root).customers, list(columns))
 
 
 # --- analytics -------------------------------------------------------------------
 
 def duplicate_event_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour events delivered more than once, with their copies."""
     from shoplake.operators.quality import duplicate_rows
     return duplicate_rows(shop_tables(spark, root).events, "copies")
 
 
 def event_type_domain_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored event type against the documented set, raw and normalised."""
     return analytics.event_type_domain(shop_tables(spark, root).events)
 
 
 def order_amount_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Range of order amounts and counts of missing, zero and negative ones."""
     return analytics.order_amount_range(shop_tables(spark, root).orders)
 
 
 def same_instant_event_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """Product, customer and time triples with several engaged event types."""
     return analytics.same_instant_event_types(shop_tables(spark, root).events)
 
 
 def product_interaction_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, views, clicks, cart additions, purchases and customers."""
     return analytics.interaction_funnel(shop_tables(spark, root).events)
 
 
 def top_products_by_engagement_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k products with the most fact rows."""
     return analytics.top_products(popularity(shop_tables(spark, root)), k)
 
 
 def category_daily_engagement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fact rows, customers and ordered rows per product category."""
     return analytics.category_daily_engagement(popularity(shop_tables(spark, root)))
 
 
 def country_engagement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows, customers and ordered share per customer country."""
     return analytics.country_engagement(popularity(shop_tables(spark, root)))
 
 
 def ordered_vs_unordered_rating_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fact rating of ordered against never-ordered pairs."""
     return analytics.rating_by_order_flag(popularity(shop_tables(spark, root)))
 
 
 def monthly_category_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines and revenue per calendar month and product category."""
     t = shop_tables(spark, root)
     return analytics.monthly_category_revenue(t.orders, t.products)
 
 
 def customer_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines, spend and first and last order per customer."""
     return analytics.customer_order_summary(shop_tables(spark, root).orders)
 
 
 def verified_rating_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, verified against unverified mean rating and their gap."""
     return analytics.verified_rating_gap(shop_tables(spark, root).reviews)
 
 
 def review_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, catalogue products and the share with a review."""
     t = shop_tables(spark, root)
     return analytics.review_coverage(t.products, t.reviews)
 
 
 def repeat_purchase_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and month, pairs that ordered and the share that ordered again."""
     t = shop_tables(spark, root)
     return analytics.repeat_purchase_rate(t.orders, t.products)
 
@@ -149,18 +171,22 @@ def fact_backfill_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_per_product_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per product."""
     return analytics.approx_distinct_customers(shop_tables(spark, root).events)
 
 
 def approx_rating_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile rating per product."""
     return analytics.approx_rating_quantiles(shop_tables(spark, root).reviews)
 
 
 def approx_top_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """The most engaged products with their event counts."""
     return analytics.top_products_by_events(shop_tables(spark, root).events)
 
 
 def approx_duplicate_key_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct first-column keys per staged table."""
     return analytics.approx_key_check(_tables(spark, root))
 
 

@@ -123,6 +123,7 @@ STAGED_TABLES: dict[str, T.StructType] = {e.table: e.schema for e in ENTITIES.va
 
 
 def entity(name: str) -> Entity:
+    """The landed entity of that name."""
     try:
         return ENTITIES[name]
     except KeyError:

@@ -88,6 +88,7 @@ def quality_counts(events: DataFrame, as_of=None) -> DataFrame:
 
 
 def distinct_count(events: DataFrame) -> DataFrame:
+    """Running count of distinct events."""
     return distinct_events(events).groupBy().agg(F.count(F.lit(1)).alias("distinct_rows"))
 
 

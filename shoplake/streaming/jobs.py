@@ -33,6 +33,7 @@ def _start(spark: SparkSession, purpose: str) -> str:
 
 def streaming_event_dedup_job(spark: SparkSession, root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream behaviour events and pass each distinct event on once."""
     base = _start(spark, "stream-dedup")
     stream = ev.table_stream(spark, root, "customer_behaviour", BEHAVIOUR, max_files_per_trigger)
     query = (ev.distinct_events(stream).writeStream.format("parquet")
@@ -44,6 +45,7 @@ def streaming_event_dedup_job(spark: SparkSession, root: str,
 
 def streaming_event_counts_hourly_job(spark: SparkSession, root: str,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream behaviour events into rows per UTC hour and event type."""
     base = _start(spark, "stream-hourly")
     stream = ev.table_stream(spark, root, "customer_behaviour", BEHAVIOUR, max_files_per_trigger)
     path = f"{base}/hourly_counts"
@@ -57,6 +59,7 @@ def streaming_event_counts_hourly_job(spark: SparkSession, root: str,
 
 def streaming_quality_monitor_job(spark: SparkSession, root: str, as_of: str = HISTORY_CLOSE,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream behaviour events into running data-quality counts."""
     base = _start(spark, "stream-quality")
     stream = ev.table_stream(spark, root, "customer_behaviour", BEHAVIOUR, max_files_per_trigger)
     counts = ev.quality_counts(stream, as_of)
@@ -77,6 +80,7 @@ def streaming_quality_monitor_job(spark: SparkSession, root: str, as_of: str = H
 
 def streaming_popularity_append_job(spark: SparkSession, root: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream behaviour events into fact rows appended once each."""
     base = _start(spark, "stream-popularity")
     t = shop_tables(spark, root)
     stream = ev.table_stream(spark, root, "customer_behaviour", BEHAVIOUR, max_files_per_trigger)
@@ -91,6 +95,7 @@ def streaming_popularity_append_job(spark: SparkSession, root: str,
 
 def streaming_landing_ingest_job(spark: SparkSession, root: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed order lines into typed rows and a quarantine."""
     base = _start(spark, "stream-landing")
     stream = ev.table_stream(spark, root, "landed_csv_lines", LANDED_LINES, max_files_per_trigger)
     typed = f"{base}/orders"
