@@ -76,26 +76,26 @@ def test_result_is_distinct_and_typed(spark, data_root):
 
 
 def test_equals_join_then_group_form(spark, data_root):
-    """The pre-aggregated plan equals joining every review and order row, then grouping."""
+    """Aggregating before the joins gives the rows of joining every review and
+    order row with every event and grouping afterwards."""
     t = jobs.shop_tables(spark, data_dir("sf0.01"))
-    for name, df in t.by_table_name().items():
-        df.createOrReplaceTempView(name)
-    naive = spark.sql("""
-        SELECT r.product_id, e.customer_id, p.product_name, p.category AS product_category,
-               e.event_type AS interaction_type,
-               CASE WHEN o.product_id IS NOT NULL THEN 'yes' ELSE 'no' END AS was_ordered,
-               ROUND(AVG(r.rating), 2) AS rating, c.country AS customer_country,
-               e.event_timestamp AS timestamp
-        FROM customer_behaviour e
-        JOIN product_reviews r ON e.product_id = r.product_id
-        JOIN shop_products p ON e.product_id = p.product_id
-        LEFT JOIN shop_orders o ON e.customer_id = o.customer_id AND e.product_id = o.product_id
-        LEFT JOIN shop_customers c ON e.customer_id = c.customer_id
-        WHERE e.event_type <> 'view' AND e.event_timestamp IS NOT NULL
-        GROUP BY r.product_id, e.customer_id, p.product_name, p.category, e.event_type,
-                 o.product_id, c.country, e.event_timestamp""")
+    wide = (facts.engaged_events(t.events)
+            .join(t.reviews.select("product_id", "rating"), "product_id")
+            .join(t.products.select("product_id", "product_name", "category"), "product_id")
+            .join(t.orders.select("customer_id", "product_id", F.lit(1).alias("order_seen")),
+                  ["customer_id", "product_id"], "left")
+            .join(t.customers.select("customer_id", "country"), "customer_id", "left"))
+    grouped = (wide.groupBy("product_id", "customer_id", "product_name", "category", "event_type",
+                            "order_seen", "country", "event_timestamp")
+               .agg(F.round(F.avg("rating"), 2).alias("rating"))
+               .select("product_id", "customer_id", "product_name",
+                       F.col("category").alias("product_category"),
+                       F.col("event_type").alias("interaction_type"),
+                       F.when(F.col("order_seen").isNull(), "no").otherwise("yes").alias("was_ordered"),
+                       "rating", F.col("country").alias("customer_country"),
+                       F.col("event_timestamp").alias("timestamp")))
     got = jobs.product_popularity_job(spark, data_dir("sf0.01"))
-    assert got.exceptAll(naive).isEmpty() and naive.exceptAll(got).isEmpty()
+    assert got.exceptAll(grouped).isEmpty() and grouped.exceptAll(got).isEmpty()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
