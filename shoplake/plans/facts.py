@@ -202,7 +202,9 @@ def popularity_daily_replay_job(spark: SparkSession, root: str,
     rows = replay_daily_loads(t.events, t.reviews, t.products, t.orders, t.customers,
                               dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day))
     path = f"{work_dir(spark, 'replay')}/fact_product_popularity"
-    rows.write.partitionBy("load_day").mode("errorifexists").parquet(path)
+    # Rebalance on the partition column: about one file per day, with adaptive
+    # execution splitting any day that holds far more rows than the others.
+    rows.hint("rebalance", "load_day").write.partitionBy("load_day").mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*rows.columns[:-1])
 
 
