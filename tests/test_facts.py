@@ -108,3 +108,15 @@ def test_equals_join_then_group_form(spark, data_root):
 def test_matches_result_sql(spark, data_root, scale, name):
     folder = data_dir(scale)
     assert_same_rows(getattr(jobs, f"{name}_job")(spark, folder), getattr(jobs, f"{name.upper()}_SQL"), folder)
+
+
+def test_rounding_matches_exact_half_away_from_zero_for_all_small_means(spark):
+    """Every mean of up to 400 integer ratings between -1 and 10 rounds as the
+    exact rational would, half away from zero."""
+    sums = 4401  # candidate sums -400..4000 for each count
+    pairs = (spark.range(400 * sums)
+             .select((F.floor(F.col("id") / sums) + 1).alias("n"), (F.col("id") % sums - 400).alias("s"))
+             .where((F.col("s") >= -F.col("n")) & (F.col("s") <= 10 * F.col("n"))))
+    got = pairs.select("n", "s", F.round(F.col("s").cast("double") / F.col("n"), 2).alias("r"))
+    exact = (F.signum("s") * F.floor((200 * F.abs("s") + F.col("n")) / (2 * F.col("n")))) / 100
+    assert got.where(F.col("r") != exact).count() == 0
