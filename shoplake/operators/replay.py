@@ -63,12 +63,32 @@ def replay_daily_loads(events: DataFrame, reviews: DataFrame, products: DataFram
              .withColumn("_f", F.greatest("_v", "_r"))
              .drop("_v", "_r"))
 
-    known = grain.where(F.col("customer_id").isNotNull()).withColumn("load_day", F.col("_f"))
-    anonymous = (grain.where(F.col("customer_id").isNull())
-                 .withColumn("load_day", F.explode(F.sequence(F.col("_f"), dl))))
-    loads = known.unionByName(anonymous).drop("_f")
-
-    needed = loads.select("product_id", F.col("load_day").alias("day")).distinct()
+    # Attach product, order and country attributes once per grain row, before
+    # the rows of null customers are repeated for every later day.
+    product_attrs = (products.select("product_id", "product_name",
+                                     F.col("category").alias("product_category")).distinct())
+    pairs = (orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+             .select("customer_id", "product_id").distinct().withColumn("_ordered", F.lit(True)))
+    countries = customers.select("customer_id", F.col("country").alias("customer_country")).distinct()
+    enriched = (grain.join(product_attrs, "product_id")
+                .join(pairs, ["customer_id", "product_id"], "left")
+                .join(countries, "customer_id", "left"))
+
+    # One row per load: the first loadable day for a known customer, every day
+    # from it on for a null customer.
+    anonymous = F.col("customer_id").isNull()
+    days = F.when(anonymous, F.sequence(F.col("_f"), dl)).otherwise(F.array(F.col("_f")))
+    loads = enriched.withColumn("load_day", F.explode(days)).drop("_f")
+
+    # Days whose rating each product needs, from one bounded aggregate per
+    # product: its known rows' first days, and every day from the first day of
+    # its null-customer rows on (at most one row per day of the span).
+    needed = (grain.groupBy("product_id")
+              .agg(F.collect_set(F.when(~anonymous, F.col("_f"))).alias("_known"),
+                   F.min(F.when(anonymous, F.col("_f"))).alias("_from"))
+              .select("product_id", F.explode(F.array_union(
+                  "_known", F.coalesce(F.sequence(F.col("_from"), dl), F.array().cast("array<date>"))))
+                  .alias("day")))
     timeline = (review_days.withColumn("_kind", F.lit(0))
                 .unionByName(needed.withColumn("_kind", F.lit(1)), allowMissingColumns=True))
     upto = (Window.partitionBy("product_id").orderBy("day", "_kind")
@@ -82,16 +102,8 @@ def replay_daily_loads(events: DataFrame, reviews: DataFrame, products: DataFram
                               F.round(F.col("_cum_sum").cast("double") / F.col("_cum_n"), 2))
                        .alias("rating")))
 
-    product_attrs = (products.select("product_id", "product_name",
-                                     F.col("category").alias("product_category")).distinct())
-    pairs = (orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-             .select("customer_id", "product_id").distinct().withColumn("_ordered", F.lit(True)))
-    countries = customers.select("customer_id", F.col("country").alias("customer_country")).distinct()
     return (loads
             .join(ratings, ["product_id", "load_day"])
-            .join(product_attrs, "product_id")
-            .join(pairs, ["customer_id", "product_id"], "left")
-            .join(countries, "customer_id", "left")
             .select("product_id", "customer_id", "product_name", "product_category",
                     F.col("event_type").alias("interaction_type"),
                     F.when(F.col("_ordered"), F.lit("yes")).otherwise(F.lit("no")).alias("was_ordered"),
