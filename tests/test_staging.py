@@ -9,7 +9,7 @@ from landed import landed
 from shoplake.operators.quality import QualityGateError
 from shoplake.plans.pipeline import StagingFailedError, fact_path, gate_report, run_pipeline
 from shoplake.plans.fact_load import read_fact
-from shoplake.plans.staging import StagingError, read_staged, replace_validated, stage
+from shoplake.plans.staging import StagingError, read_staged, replace_validated, stage, staging_reports
 from shoplake.schemas import CUSTOMERS, ENTITIES, PRODUCTS
 from shoplake.session import work_dir
 from shoplake.sources import landing as zone
@@ -120,6 +120,9 @@ def test_pipeline_passes_and_reruns_cleanly(spark):
     lines = landed(spark, clean_deliveries())
     report = run_pipeline(spark, lines, root, AS_OF)
     assert [r["passed"] for r in report] == [True] * 5
+    stored = {r.entity: r for r in staging_reports(spark, f"{root}/warehouse").collect()}
+    assert {e: r.status for e, r in stored.items()} == {e: "loaded" for e in ENTITIES}
+    assert stored["products"].rows_loaded == 2 and stored["orders"].new_lines == 2
     assert read_fact(spark, fact_path(root)).count() == 2
     run_pipeline(spark, lines, root, AS_OF)
     assert read_fact(spark, fact_path(root)).count() == 2
