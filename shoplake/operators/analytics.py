@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.facts import is_engaged
+from shoplake.operators.joins import lookup
 
 # The documented behaviour event types.
 KNOWN_EVENT_TYPES = ["view", "click", "add_to_cart", "purchase"]
@@ -104,8 +105,7 @@ def rating_by_order_flag(fact: DataFrame) -> DataFrame:
 def monthly_category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Dated order lines and revenue per month and each matching category."""
     categories = products.select("product_id", "category").distinct()
-    return (orders.where(F.col("order_date").isNotNull())
-            .join(categories, "product_id", "left")
+    return (lookup(orders.where(F.col("order_date").isNotNull()), categories, ["product_id"])
             .groupBy(F.trunc("order_date", "month").alias("month"), "category")
             .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("total_amount").alias("revenue")))
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import lookup
 from shoplake.schemas import FACT_COLUMNS
 
 GRAIN = ["product_id", "customer_id", "event_type", "event_timestamp"]
@@ -69,9 +70,9 @@ def event_dimensions(events: DataFrame, products: DataFrame, customers: DataFram
     Events with a null or unknown product are dropped; an unknown or null
     customer keeps the event once with a null country. Repeated keys multiply.
     """
-    return (engaged_events(events)
-            .join(products.select("product_id", "product_name", "category"), "product_id")
-            .join(customers.select("customer_id", "country"), "customer_id", "left")
+    with_product = engaged_events(events).join(
+        products.select("product_id", "product_name", "category"), "product_id")
+    return (lookup(with_product, customers.select("customer_id", "country"), ["customer_id"])
             .select("behavior_id", "customer_id", "product_id", "event_type", "event_timestamp",
                     "product_name", "category", "country"))
 
@@ -98,11 +99,10 @@ def enrich_grain(grain: DataFrame, reviews: DataFrame, products: DataFrame,
                                          F.lit(True).alias("_ordered"))
     countries = (customers.select("customer_id", F.col("country").alias("customer_country"))
                  .distinct())
-    return (grain
-            .join(ratings, "product_id")
-            .join(product_attrs, "product_id")
-            .join(pairs, ["customer_id", "product_id"], "left")
-            .join(countries, "customer_id", "left")
+    with_product = grain.join(ratings, "product_id").join(product_attrs, "product_id")
+    with_customer = lookup(lookup(with_product, pairs, ["customer_id", "product_id"]),
+                           countries, ["customer_id"])
+    return (with_customer
             .select(
                 "product_id", "customer_id", "product_name", "product_category",
                 F.col("event_type").alias("interaction_type"),
@@ -136,7 +136,11 @@ def new_popularity_rows(events: DataFrame, reviews: DataFrame, products: DataFra
     """
     keys = target.select(*FACT_KEY).distinct()
     grain = popularity_grain(events)
-    fresh = grain.join(keys, _key_condition(grain, keys, "event_timestamp", null_safe), "left_anti")
+    if null_safe:
+        fresh = grain.join(keys, _key_condition(grain, keys, "event_timestamp", True), "left_anti")
+    else:
+        fresh = lookup(grain, keys.withColumnRenamed("timestamp", "event_timestamp"),
+                       ["product_id", "customer_id", "event_timestamp"], "left_anti")
     return enrich_grain(fresh, reviews, products, orders, customers)
 
 
@@ -148,14 +152,15 @@ def new_fact_rows(candidates: DataFrame, target: DataFrame, null_safe: bool = Fa
     not part of the key.
     """
     keys = target.select(*FACT_KEY).distinct()
-    return candidates.join(keys, _key_condition(candidates, keys, "timestamp", null_safe), "left_anti")
+    if null_safe:
+        return candidates.join(keys, _key_condition(candidates, keys, "timestamp", True), "left_anti")
+    return lookup(candidates, keys, FACT_KEY, "left_anti")
 
 
 def events_missing_from_fact(events: DataFrame, target: DataFrame) -> DataFrame:
     """Engaged events whose (product, customer, time) has no row in ``target``."""
-    keys = target.select(*FACT_KEY).distinct()
-    engaged = engaged_events(events)
-    return engaged.join(keys, _key_condition(engaged, keys, "event_timestamp", False), "left_anti")
+    keys = target.select(*FACT_KEY).distinct().withColumnRenamed("timestamp", "event_timestamp")
+    return lookup(engaged_events(events), keys, ["product_id", "customer_id", "event_timestamp"], "left_anti")
 
 
 def dropped_fact_events(events: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -167,7 +172,7 @@ def dropped_fact_events(events: DataFrame, products: DataFrame, reviews: DataFra
     reason = (F.when(F.col("product_id").isNull(), F.lit("null_product"))
               .when(F.col("_known").isNull(), F.lit("unknown_product"))
               .when(F.col("_reviewed").isNull(), F.lit("unreviewed_product")))
-    return (engaged.join(known, "product_id", "left").join(reviewed, "product_id", "left")
+    return (lookup(lookup(engaged, known, ["product_id"]), reviewed, ["product_id"])
             .withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .select("behavior_id", "customer_id", "product_id", "event_type", "event_timestamp",

@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.quality import run_clock, is_missing
+from shoplake.operators.joins import lookup
+from shoplake.operators.quality import is_missing, run_clock
 
 # Time column of each staged table that has one.
 TIME_COLUMNS = {
@@ -110,8 +111,7 @@ def _reference_flags(child: DataFrame, customers: DataFrame, products: DataFrame
     """The child's ``keep`` columns with ``_known_customer`` and ``_known_product`` markers."""
     ckeys = customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True))
     pkeys = products.select("product_id").distinct().withColumn("_known_product", F.lit(True))
-    return (child.select(*keep)
-            .join(ckeys, "customer_id", "left").join(pkeys, "product_id", "left"))
+    return lookup(lookup(child.select(*keep), ckeys, ["customer_id"]), pkeys, ["product_id"])
 
 
 def orphan_report(tables: Mapping[str, DataFrame]) -> DataFrame:

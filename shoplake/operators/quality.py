@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.operators.joins import lookup
+
 
 class QualityGateError(RuntimeError):
     """A quality gate failed; ``report`` holds every check's result row."""
@@ -87,7 +89,7 @@ def value_range(df: DataFrame, column: str, low: float = 0.0, high: float = 5.0)
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose key is null or matches no parent key (repeats kept)."""
-    return child.join(parent.select(key).distinct(), key, "left_anti")
+    return lookup(child, parent.select(key).distinct(), [key], "left_anti")
 
 
 def future_timestamps(df: DataFrame, column: str = "timestamp", as_of=None) -> DataFrame:
@@ -116,7 +118,7 @@ def quality_report(fact: DataFrame, products: DataFrame, customers: DataFrame,
     """
     pkeys = products.select("product_id").distinct().withColumn("_p", F.lit(True))
     ckeys = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
-    checked = fact.join(pkeys, "product_id", "left").join(ckeys, "customer_id", "left")
+    checked = lookup(lookup(fact, pkeys, ["product_id"]), ckeys, ["customer_id"])
     columns = fact.columns
     rating = F.col("rating")
     fused = checked.agg(

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.facts import GRAIN, engaged_events
+from shoplake.operators.joins import lookup
 from shoplake.schemas import FACT_COLUMNS
 
 
@@ -70,9 +71,8 @@ def replay_daily_loads(events: DataFrame, reviews: DataFrame, products: DataFram
     pairs = (orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
              .select("customer_id", "product_id").distinct().withColumn("_ordered", F.lit(True)))
     countries = customers.select("customer_id", F.col("country").alias("customer_country")).distinct()
-    enriched = (grain.join(product_attrs, "product_id")
-                .join(pairs, ["customer_id", "product_id"], "left")
-                .join(countries, "customer_id", "left"))
+    enriched = lookup(lookup(grain.join(product_attrs, "product_id"), pairs, ["customer_id", "product_id"]),
+                      countries, ["customer_id"])
 
     # One row per load: the first loadable day for a known customer, every day
     # from it on for a null customer.
