@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import convert
 from shoplake.functions.csv import field, field_count, split_csv
 
+# Made-up CSV lines for the test, several deliberately malformed.
 CASES = [
     ("1,x,y", ["1", "x", "y"]),
     ("2,x,y,z", ["2", "x", "y", "z"]),

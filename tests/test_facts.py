@@ -16,6 +16,7 @@ T2 = dt.datetime(2024, 1, 11, 9, 30, 0)
 
 @pytest.fixture(scope="module")
 def shop(spark):
+    # A made-up shop for the test: two customers, four products, a few reviews and events.
     customers = spark.createDataFrame(
         [(1, "RO"), (2, "DE")], "customer_id long, country string")
     products = spark.createDataFrame(

@@ -18,6 +18,7 @@ H = "customer_id,first_name,last_name,city,country,phone,email,created_at"
 
 
 def test_delivery_status(spark):
+    # Made-up deliveries for the test, including a drifted header and a malformed line.
     lines = landed(spark, [
         ("customers", 1, 0, [H, "1,a,b,c,d,e,f,2024-01-01 00:00:00", ""]),
         ("customers", 2, 1, ["customer_id,name", "2,x"]),

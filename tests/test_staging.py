@@ -20,6 +20,7 @@ AS_OF = "2025-01-01 00:00:00"
 
 
 def clean_deliveries(with_null_customer=False):
+    # Made-up customers, products, orders, reviews and events for the test.
     events = ["1,1,10,click,2024-01-06 10:00:00", "2,2,10,purchase,2024-01-06T11:00:00Z",
               "4,1,20,view,2024-01-06 13:00:00"]
     if with_null_customer:
