@@ -27,12 +27,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "shoplake",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str | None = None) -> SparkSession:
     """A session for running the jobs from the command line or in tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
