@@ -24,8 +24,8 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
-           max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", max_bytes: int = SLICE_BYTES,
+           max_rows: int = 1 << 15) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of ``text``; a longer row stands alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text).cast(pa.large_string())), 0)
@@ -34,6 +34,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
         while first < len(batch):
             before = total[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(total, before + max_bytes, side="right")))
+            last = min(last, first + max_rows)
             yield batch.slice(first, last - first)
             first = last
 

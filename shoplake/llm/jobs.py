@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, chat_format, exact_dedup, length_buckets, token_store, url_reputation
+from shoplake.llm import byte_bpe, chat_format, exact_dedup, jaccard_join, length_buckets, token_store, url_reputation
 from shoplake.llm.url_reputation import Rule
 from shoplake.session import work_dir
 from shoplake.sources.tables import read_table
@@ -66,3 +66,8 @@ def token_store_job(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     token_store.write_tokens(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), path, end_id=1)
     return token_store.TokenStore(spark, path).documents()
+
+
+def jaccard_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near copies that each document belongs to: 85% of all four-word shingles shared."""
+    return jaccard_join.link_documents(read_table(spark, root, "documents"), work_dir(spark, "near-copies"), words=4, percent=85)
