@@ -8,23 +8,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.llm import exact_dedup, jobs
+from shoplake.llm import exact_dedup, jaccard_join, jobs, toxicity
 from shoplake.session import work_dir
 from shoplake.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are more likely toxic than not."""
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
+    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
     return exact_dedup.unique_documents(docs, work_dir(spark, "text-index"))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
+    linked = jaccard_join.link_documents(docs, work_dir(spark, "near-copies"))
+    return docs.join(linked.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign all documents to token-budget batches."""
     return jobs.pack_documents(spark, docs)
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_copies),
+    ("near copies", drop_near_copies),
     ("packing", pack),
 ]
 

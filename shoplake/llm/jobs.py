@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, chat_format, exact_dedup, jaccard_join, length_buckets, token_store, url_reputation
+from shoplake.llm import (byte_bpe, chat_format, exact_dedup, jaccard_join, length_buckets, masked_lm, segment_search,
+                          token_store, toxicity, url_reputation)
 from shoplake.llm.url_reputation import Rule
 from shoplake.session import work_dir
 from shoplake.sources.tables import read_table
@@ -71,3 +72,22 @@ def token_store_job(spark: SparkSession, root: str) -> DataFrame:
 def jaccard_join_job(spark: SparkSession, root: str) -> DataFrame:
     """The component of near copies that each document belongs to: 85% of all four-word shingles shared."""
     return jaccard_join.link_documents(read_table(spark, root, "documents"), work_dir(spark, "near-copies"), words=4, percent=85)
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw the held-out ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.train(docs, read_table(spark, root, "labels")))
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors, by inner product, of every fiftieth embedding."""
+    vectors = segment_search.usable_vectors(read_table(spark, root, "embeddings"))
+    return segment_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def masked_lm_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on the whole corpus."""
+    return masked_lm.score_corpus(read_table(spark, root, "documents"), work_dir(spark, "windows"))

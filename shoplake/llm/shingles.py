@@ -26,20 +26,27 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a column, and the ``len + 1`` offsets of its rows in them."""
+def word_hashes(column: pa.Array, gaps: np.ndarray = IS_SPACE, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """Hashes of all words of a column, and the ``len + 1`` offsets of its rows in them.
+
+    ``gaps`` marks the bytes between words. For each length in ``stems``, one
+    more array follows with the hashes of the words' first bytes.
+    """
     data, rows = utf8(column)
-    first = ~IS_SPACE[data]
+    first = ~gaps[data]
     after_word = first[:-1].copy()
     after_word[rows[(rows > 0) & (rows < len(data))] - 1] = False
     first[1:] &= ~after_word
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(rows), np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(rows), np.int64), *[np.empty(0, np.uint64)] * len(stems)
     data = data[starts[0]:]
     place = np.arange(len(data)) - np.repeat(starts - starts[0], np.diff(starts, append=len(data) + starts[0]))
     values = _CODE[data] * _PLACE[place % _PLACES]
-    return _mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, rows)
+    values[gaps[data]] = 0
+    begins = starts - starts[0]
+    return (_mix(np.add.reduceat(values, begins)), np.searchsorted(starts, rows),
+            *[_mix(np.add.reduceat(np.where(place < n, values, 0), begins) + np.uint64(n)) for n in stems])
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
