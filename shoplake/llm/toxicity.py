@@ -72,7 +72,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, toxic: int, unlabelled:
     def run(batches):
         for batch in slices(batches):
             found, row = _features(batch.column("text"))
-            each = [np.unique(found[row == i]).view(np.int64) for i in range(len(batch))]
+            order = np.argsort(row, kind="stable")
+            ends = np.searchsorted(row[order], np.arange(1, len(batch)))
+            each = [np.unique(s).view(np.int64) for s in np.split(found[order], ends)]
             yield pa.RecordBatch.from_arrays([batch.column("is_toxic"), pa.array(each, pa.list_(pa.int64()))],
                                              ["is_toxic", "features"])
 
