@@ -40,16 +40,15 @@ from shoplake.llm.columns import slices
 from shoplake.llm.components import components
 from shoplake.llm.shingles import shingle_sets
 
-# Text whose shingles one task compares at a time in the first filter.
-BUCKET_BYTES = 16 << 20
-BLOCK_BYTES = 8 << 20
+# Shingles that one task compares at a time in the first filter.
+BUCKET_SHINGLES = 2_000_000
 # Regions of more documents are cut into cells.
 REGION_DOCUMENTS = 20_000
 PIVOTS = 16
 
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
-# Shingles travel as 48 bits of hash and 16 bits that name the document in its block.
-_DOC_BITS, _SEVERAL = np.uint64(16), np.uint64(0xFFFF)
+# Stands for "several documents" where a shingle names its document in a block.
+_SEVERAL = 0xFFFF
 
 
 def shared_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -57,48 +56,49 @@ def shared_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     Each block of documents sends every shingle once, however many of its
     documents hold it, to the bucket of its hash; there, shingles from more than
-    one block are found and counted for their documents. Equal hashes of
-    different shingles only let a document through.
+    one block are found and counted for their documents. A shingle travels as 32
+    bits of its hash beyond those of the bucket; equal bits of different shingles
+    only let a document through.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    bits = max(0, math.ceil(math.log2(size / BUCKET_BYTES + 1)))
+    # A shingle takes about six bytes of text.
+    shingles = (docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0) / 6
+    bits = math.ceil(math.log2(shingles / BUCKET_SHINGLES + 1))
 
     def blocks(batches):
-        part, number = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, max_bytes=BLOCK_BYTES):
-            sets = shingle_sets(batch.column("text"), words)
+        part = TaskContext.get().partitionId()
+        for number, batch in enumerate(slices(batches)):
+            ids, sets = batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)
             sizes = np.array([len(s) for s in sets])
-            index = np.repeat(np.arange(len(sets), dtype=np.uint64), sizes)
-            packed = np.sort((np.concatenate(sets) >> _DOC_BITS << _DOC_BITS) | index)
-            hashes = packed >> _DOC_BITS
-            again = np.append(False, hashes[1:] == hashes[:-1])
-            several = again | np.append(again[1:], False)
-            counts = np.bincount((packed[several] & _SEVERAL).astype(np.int64), minlength=len(sets))
-            packed = np.where(several, packed | _SEVERAL, packed)[~again]
-            ends = np.searchsorted(packed >> np.uint64(64 - bits), np.arange(1 << bits), side="right") if bits else [len(packed)]
-            block = (part << 32) + number
-            number += 1
-            firsts = [0, *ends[:-1]]
-            n = len(ends)
+            hashes = np.concatenate(sets)
+            order = np.argsort(hashes)
+            hashes = hashes[order] >> np.uint64(32 - bits)
+            holder = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
+            again = np.append(False, hashes[1:] == hashes[:-1])[:len(hashes)]
+            several = again | np.append(again[1:], False)[:len(hashes)]
+            counts = np.bincount(holder[several], minlength=len(sets))
+            holder[several] = _SEVERAL
+            hashes, holder = hashes[~again], holder[~again]
+            n = 1 << bits
+            ends = np.searchsorted(hashes >> np.uint64(32), np.arange(n), side="right")
+            runs = list(zip([0, *ends[:-1]], ends))
             yield pa.RecordBatch.from_arrays([
-                pa.array([*range(n), number % n], pa.int32()), pa.array([block] * (n + 1), pa.int64()),
-                pa.array([*(packed[a:b].tobytes() for a, b in zip(firsts, ends)), None], pa.binary()),
-                pa.array([None] * n + [batch.column("doc_id").to_pylist()], _LONGS),
-                pa.array([None] * n + [sizes], _INTS), pa.array([None] * n + [counts], _INTS),
-            ], ["bucket", "block", "packed", "ids", "sizes", "counts"])
+                pa.array([*range(n), number % n], pa.int32()), pa.array([(part << 32) + number] * (n + 1), pa.int64()),
+                pa.array([*(hashes[a:b].astype(np.uint32).tobytes() for a, b in runs), None], pa.binary()),
+                pa.array([*(holder[a:b].tobytes() for a, b in runs), None], pa.binary()),
+                pa.array([None] * n + [ids], _LONGS), pa.array([None] * n + [sizes], _INTS),
+                pa.array([None] * n + [counts], _INTS),
+            ], ["bucket", "block", "hashes", "holders", "ids", "sizes", "counts"])
 
     def compare(bucket: pa.Table) -> pa.Table:
-        blocks = [np.frombuffer(p or b"", np.uint64) for p in bucket.column("packed").to_pylist()]
-        hashes = np.sort(np.concatenate(blocks) >> _DOC_BITS)
-        common = hashes[1:][hashes[1:] == hashes[:-1]]
-        found = []
-        for packed in blocks:
-            own = packed[(packed & _SEVERAL) != _SEVERAL]
-            at = np.searchsorted(common, own >> _DOC_BITS)
-            hit = own[at < len(common)]
-            hit = hit[common[at[at < len(common)]] == hit >> _DOC_BITS]
-            found.append(np.bincount((hit & _SEVERAL).astype(np.int64)) if len(hit) else None)
-        counts = [own if own is not None else new for own, new in zip(bucket.column("counts").to_pylist(), found)]
+        blocks = [np.frombuffer(h or b"", np.uint32) for h in bucket.column("hashes").to_pylist()]
+        every = np.sort(np.concatenate(blocks))
+        common = every[1:][every[1:] == every[:-1]]
+        counts = bucket.column("counts").to_pylist()
+        for i, (hashes, holders) in enumerate(zip(blocks, bucket.column("holders").to_pylist())):
+            if len(common) and len(hashes):
+                holder = np.frombuffer(holders, np.uint16)
+                at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+                counts[i] = np.bincount(holder[(common[at] == hashes) & (holder != _SEVERAL)])
         return pa.table({"block": bucket.column("block"), "ids": bucket.column("ids"), "sizes": bucket.column("sizes"),
                          "counts": pa.array(counts, _INTS)})
 
@@ -112,25 +112,40 @@ def shared_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
         return pa.table({"doc_id": ids, "n_shingles": sizes,
                          "shared": (sizes > 0) & (100 * total >= percent * sizes)})
 
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        blocks, "bucket int, block long, packed binary, ids array<long>, sizes array<int>, counts array<int>")
+    packed = docs.mapInArrow(blocks, "bucket int, block long, hashes binary, holders binary, "
+                                     "ids array<long>, sizes array<int>, counts array<int>")
     counted = packed.groupBy("bucket").applyInArrow(
         compare, "block long, ids array<long>, sizes array<int>, counts array<int>")
     return counted.groupBy("block").applyInArrow(decide, "doc_id long, n_shingles long, shared boolean")
 
 
-def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, set_id, shingles``: each document's shingles and a digest of them."""
+def document_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``doc_id, set_id, shingles``: the shingles of all ``wanted`` documents and a digest of them.
+
+    Texts are not shuffled to find them. Each task looks its ids up in a bitmap of
+    hashed ids, of 16 MB at most; a few other documents may pass, which does no harm.
+    """
+    size = 1 << min(27, max(15, (16 * wanted.count()).bit_length()))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(size)) + 1
+    bitmap = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for number, bits in (wanted.groupBy(F.bitmap_bucket_number(slot))
+                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect()):
+        bitmap[number - 1] = np.frombuffer(bits, np.uint8)
+    bitmap = bitmap.ravel()
+
     def run(batches):
-        for batch in slices(batches):
-            sets = shingle_sets(batch.column("text"), words)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([s.view(np.int64) for s in sets], _LONGS)], ["doc_id", "set_id", "shingles"])
+        for batch in batches:
+            at = batch.column("slot").to_numpy() - 1
+            batch = batch.filter(pa.array((bitmap[at >> 3] >> (at & 7) & 1).astype(bool)))
+            for part in slices([batch]):
+                sets = shingle_sets(part.column("text"), words)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"),
+                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) for s in sets], _LONGS)], ["doc_id", "set_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, set_id binary, shingles array<long>")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text", slot.alias("slot")).mapInArrow(
+        run, "doc_id long, set_id binary, shingles array<long>").where(F.size("shingles") > 0)
 
 
 def candidate_regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -231,14 +246,14 @@ def link_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80
     folder on shared storage for intermediate tables.
     """
     spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     counts = stored(shared_documents(docs, words, percent), "counts")
-    candidates = counts.where("shared AND doc_id IS NOT NULL").select("doc_id").distinct()
-    sets = stored(document_sets(docs.join(candidates, "doc_id", "left_semi"), words), "sets")
+    sets = stored(document_sets(docs, counts.where("shared AND doc_id IS NOT NULL"), words), "sets")
     distinct = stored(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")), "distinct")
     rows = stored(distinct.select("doc_id", "shingles").join(candidate_regions(distinct, percent), "doc_id"), "regions")
 
