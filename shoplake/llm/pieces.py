@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from shoplake.llm.columns import IS_SPACE, gather, utf8
 
-CACHED_PIECES = 400_000
+# About 200 MB in each Python worker. Pieces found later are rare ones.
+CACHED_PIECES = 1_000_000
 _LOOKUP = 4096
 
 
@@ -63,10 +64,9 @@ class PieceEncoder:
         return flat, before[np.searchsorted(starts, rows)]
 
     def _lookup(self, pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in self._ids]
-        if len(self._ids) + len(new) > self._cached:
-            self._ids.clear()
-            new = pieces
+        known = self._ids
+        new = [p for p in pieces if p not in known]
+        found = {}
         for i in range(0, len(new), _LOOKUP):
             part = new[i:i + _LOOKUP]
             encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
@@ -74,6 +74,8 @@ class PieceEncoder:
             ends = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(part)), side="right")
             first = 0
             for piece, end in zip(part, (ends * self.dtype.itemsize).tolist()):
-                self._ids[piece] = ids[first:end]
+                found[piece] = ids[first:end]
                 first = end
-        return [self._ids[p] for p in pieces]
+        if len(known) + len(found) <= self._cached:
+            known.update(found)
+        return [known[p] if p in known else found[p] for p in pieces]

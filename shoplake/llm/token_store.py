@@ -80,14 +80,17 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
         compress = zstandard.ZstdCompressor(level=3, **_shared(dictionary)).compress
         part, written = TaskContext.get().partitionId(), 0
         end = np.array([end_id], encode.dtype).tobytes()
-        for batch in slices(batches, max_bytes=2 * BLOCK_BYTES):
+        for batch in slices(batches):
             ids, rows = encode.encode(batch.column("text"))
             frames = [compress(ids[a:b].tobytes() + end) for a, b in zip(rows[:-1], rows[1:])]
-            lengths = np.diff(rows) + 1
-            columns = [[part], [written], [encode.dtype.itemsize], [digest], [batch.column("doc_id").to_pylist()],
-                       [lengths.tolist()], [np.cumsum([len(f) for f in frames]).tolist()], [b"".join(frames)]]
-            written += int(lengths.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _BLOCK_TYPES)], _BLOCK_NAMES)
+            lengths, doc_ids = np.diff(rows) + 1, batch.column("doc_id").to_pylist()
+            size = BLOCK_BYTES // encode.dtype.itemsize
+            cuts = np.unique(np.searchsorted(rows, np.arange(0, rows[-1] + size, size)).clip(0, len(batch)))
+            for a, b in zip([0, *cuts[1:-1]], [*cuts[1:-1], len(batch)]):
+                columns = [part, written, encode.dtype.itemsize, digest, doc_ids[a:b], lengths[a:b],
+                           np.cumsum([len(f) for f in frames[a:b]]), b"".join(frames[a:b])]
+                written += int(lengths[a:b].sum())
+                yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, _BLOCK_TYPES)], _BLOCK_NAMES)
 
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks"))
