@@ -1,8 +1,9 @@
 """Token ids of text columns, encoding each distinct piece of text once per worker.
 
-Text is cut before a run of white space that follows another character. The
-tokenizers used here never join characters across such a place, so the ids of
-a text are the ids of its pieces in order. Words repeat a lot, and the
+Text is cut before a run of white space that follows another character, and
+before punctuation that follows a letter. The tokenizers used here never join
+characters across such a place, so the ids of a text are the ids of its pieces
+in order. Words repeat a lot, and the
 library's slow part then runs on distinct pieces only.
 """
 
@@ -17,21 +18,24 @@ from shoplake.llm.columns import IS_SPACE, gather, utf8
 # About 200 MB in each Python worker. Pieces found later are rare ones.
 CACHED_PIECES = 1_000_000
 _LOOKUP = 4096
+_LETTER, _PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 
 def piece_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Offsets at which pieces begin, with the end of the data as the last."""
     space = IS_SPACE[data]
-    cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = (space[1:] & ~space[:-1]) | (_PUNCTUATION[data[1:]] & _LETTER[data[:-1]])
     # Not after a character that may itself be white space beyond ASCII: those
     # are encoded as C2 85, C2 A0, or three bytes starting with E1, E2 or E3.
-    odd = data[cuts - 1] >= 0x80
-    late = cuts[odd]
+    late = np.flatnonzero(begins[1:] & (data >= 0x80)) + 1
     two, three = data[late - 2], data[np.maximum(late - 3, 0)]
     unsafe = ((two == 0xC2) & np.isin(data[late - 1], (0x85, 0xA0))) | np.isin(three, (0xE1, 0xE2, 0xE3))
-    keep = np.ones(len(cuts), bool)
-    keep[np.flatnonzero(odd)[unsafe]] = False
-    return np.unique(np.concatenate((cuts[keep], rows)))
+    begins[late[unsafe]] = False
+    begins[rows] = True
+    return np.flatnonzero(begins)
 
 
 class PieceEncoder:

@@ -34,6 +34,7 @@ from tokenizers import Tokenizer
 from shoplake.llm.columns import slices
 from shoplake.llm.pieces import PieceEncoder
 
+LEVEL = 3
 BLOCK_BYTES = 256 << 10
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is fitted on the starts of this many texts. It changes the
@@ -64,7 +65,11 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
 
 
 def _shared(dictionary: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+    if not dictionary:
+        return {}
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    shared.precompute_compress(level=LEVEL)  # Else every short document would prepare it anew.
+    return {"dict_data": shared}
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
@@ -77,7 +82,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
 
     def blocks(batches: Iterable[pa.RecordBatch]):
         encode = encoder(tokenizer_path)
-        compress = zstandard.ZstdCompressor(level=3, **_shared(dictionary)).compress
+        compress = zstandard.ZstdCompressor(level=LEVEL, **_shared(dictionary)).compress
         part, written = TaskContext.get().partitionId(), 0
         end = np.array([end_id], encode.dtype).tobytes()
         for batch in slices(batches):
