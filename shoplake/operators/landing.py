@@ -95,6 +95,26 @@ def deliveries(lines: DataFrame, expected_headers: Mapping[str, str] | None = No
             .withColumn("status", status))
 
 
+def landing_status(d: DataFrame, expected_headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the ``status`` with which deliveries land; ``landed`` marks those that already have.
+
+    A delivery with another header is rejected and leaves its batch id free, so
+    that a corrected one can follow. Of the others, the first to arrive takes
+    the id. Without declared headers the entity's first delivery sets its header.
+    """
+    arrival = [F.desc("landed"), "landed_at", "first_line_id"]
+    if expected_headers is None:
+        expected = F.first("header").over(Window.partitionBy("entity").orderBy(*arrival, "batch_id")
+                                          .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    else:
+        expected = _entity_map(dict(expected_headers))[F.col("entity")]
+    matches = F.col("header").eqNullSafe(F.col("expected_header")) & F.col("header").isNotNull()
+    first = F.row_number().over(Window.partitionBy("entity", "batch_id", "matches").orderBy(*arrival)) == 1
+    return (d.withColumn("expected_header", expected).withColumn("matches", matches).withColumn(
+        "status", F.when(~F.col("matches"), F.lit("header_mismatch")).when(first, F.lit("accepted"))
+        .otherwise(F.lit("repeat"))).drop("expected_header", "matches"))
+
+
 def header_mismatches(lines: DataFrame) -> DataFrame:
     """Deliveries whose header differs from that of their entity's first delivery."""
     d = deliveries(lines)

@@ -14,6 +14,7 @@ from shoplake.functions.convert import converter
 from shoplake.functions.csv import field
 from shoplake.operators import cleaning, landing, sequence
 from shoplake.schemas import ENTITIES, entity
+from shoplake.session import work_dir
 from shoplake.sources.tables import landed_lines
 
 
@@ -84,40 +85,43 @@ def key_repair_replay_job(spark: SparkSession, root: str, entity_name: str = "cu
             .select("line_id", e.key))
 
 
-def _failed_column(entity_col: Column) -> Column:
-    """First column whose non-empty text fails conversion, per entity."""
-    expr = None
+def _failed_column(entity_col: Column, renumbered: Column) -> Column:
+    """First column whose non-empty text fails conversion; a key that repair replaces is no fault."""
+    expr = F
     for name, e in ENTITIES.items():
-        per_entity = F.coalesce(*[
-            F.when(field(F.col("fields"), i).isNotNull()
-                   & converter(f.dataType)(field(F.col("fields"), i)).isNull(), F.lit(f.name))
-            for i, f in enumerate(e.schema.fields)
-            if f.dataType.simpleString() != "string"], F.lit(None).cast("string"))
-        expr = (F.when(entity_col == name, per_entity) if expr is None
-                else expr.when(entity_col == name, per_entity))
+        faults = []
+        for i, f in enumerate(e.schema.fields):
+            if f.dataType.simpleString() != "string":
+                text = field(F.col("fields"), i)
+                fault = text.isNotNull() & converter(f.dataType)(text).isNull()
+                faults.append(F.when(fault & ~renumbered if i == 0 else fault, F.lit(f.name)))
+        expr = expr.when(entity_col == name, F.coalesce(*faults, F.lit(None).cast("string")))
     return expr
 
 
-def quarantine_reasons(parsed: DataFrame) -> DataFrame:
+def quarantine_reasons(parsed: DataFrame, renumbered: Column) -> DataFrame:
     """Parsed data lines that staging cannot load, with the first reason
     (too_many_fields, null_key, bad_value), the column at fault for a bad
-    value, and the raw line."""
+    value, and the raw line. ``renumbered`` tells whether key repair replaced the keys."""
     width = landing.entity_width(F.col("entity"))
     required = F.col("entity").isin([n for n, e in ENTITIES.items() if e.key_required])
-    failed_column = _failed_column(F.col("entity"))
     reason = (F.when(F.col("field_count") > width, F.lit("too_many_fields"))
-              .when(required & field(F.col("fields"), 0).isNull(), F.lit("null_key"))
-              .when(failed_column.isNotNull(), F.lit("bad_value")))
-    return (parsed.withColumn("reason", reason)
+              .when(required & ~renumbered & cleaning.first_field_key().isNull(), F.lit("null_key"))
+              .when(F.col("_failed").isNotNull(), F.lit("bad_value")))
+    return (parsed.withColumn("_failed", _failed_column(F.col("entity"), renumbered)).withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
-            .withColumn("column", F.when(F.col("reason") == "bad_value", failed_column))
+            .withColumn("column", F.when(F.col("reason") == "bad_value", F.col("_failed")))
             .select("line_id", "entity", "batch_id", "reason", "column", "line"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Data lines of accepted batches (declared headers) that staging cannot load."""
-    accepted = landing.accepted_lines(lines, landing.staging_headers())
-    return quarantine_reasons(landing.parsed_lines(accepted))
+    parsed = landing.parsed_lines(landing.accepted_lines(lines, landing.staging_headers()))
+    kept = parsed.where(F.col("field_count") <= landing.entity_width(F.col("entity")))
+    # At most one row per entity.
+    repeats = (cleaning.repeated_key_groups(kept.withColumn("_key", cleaning.first_field_key()), ["entity"], "_key")
+               .withColumn("_repeats", F.lit(True)))
+    return quarantine_reasons(parsed.join(F.broadcast(repeats), "entity", "left"), F.coalesce("_repeats", F.lit(False)))
 
 
 def staging_load_report(lines: DataFrame) -> DataFrame:
@@ -134,7 +138,7 @@ def staging_load_report(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "repeat").alias("repeats"),
         F.count_if(F.col("status") == "header_mismatch").alias("header_mismatches"))
     parsed = landing.parsed_lines(landing.accepted_lines(lines, landing.staging_headers()))
-    reasons = quarantine_reasons(parsed).groupBy("entity").agg(
+    reasons = quarantine(lines).groupBy("entity").agg(
         F.count_if(F.col("reason") == "too_many_fields").alias("too_many_fields"),
         F.count_if(F.col("reason") == "null_key").alias("null_key"),
         F.count_if(F.col("reason") == "bad_value").alias("bad_value"))
@@ -157,8 +161,11 @@ def staging_load_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines of accepted batches that staging cannot load, with reason and column."""
-    return quarantine(landed_lines(spark, root)).drop("line")
+    """Store the data lines of accepted batches that staging cannot load, with their
+    raw text; return them with reason and column."""
+    path = work_dir(spark, "quarantine")
+    quarantine(landed_lines(spark, root)).write.parquet(path)
+    return spark.read.parquet(path).drop("line")
 
 
 # --- result SQL: the same results stated in plain SQL ------------------------
@@ -271,7 +278,7 @@ FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')}) WHERE entity = 'orders
 def _first_failed_sql() -> str:
     cases = []
     for name, e in ENTITIES.items():
-        checks = [f"WHEN NULLIF(fields[{i + 1}], '') IS NOT NULL AND "
+        checks = [f"WHEN {'NOT renumbered AND ' if i == 0 else ''}NULLIF(fields[{i + 1}], '') IS NOT NULL AND "
                   f"({_convert_sql(f'NULLIF(fields[{i + 1}], %s)' % repr(''), f.dataType.simpleString())}) IS NULL "
                   f"THEN '{f.name}'"
                   for i, f in enumerate(e.schema.fields) if f.dataType.simpleString() != "string"]
@@ -282,10 +289,12 @@ def _first_failed_sql() -> str:
 QUARANTINE_BAD_ROWS_SQL = f"""
 SELECT line_id, entity, batch_id, reason, CASE WHEN reason = 'bad_value' THEN failed END AS "column" FROM (
   SELECT *, CASE WHEN field_count > width THEN 'too_many_fields'
-                 WHEN entity IN ('customers', 'products') AND NULLIF(fields[1], '') IS NULL THEN 'null_key'
+                 WHEN entity IN ('customers', 'products') AND NOT renumbered
+                      AND ({_convert_sql('fields[1]', 'bigint')}) IS NULL THEN 'null_key'
                  WHEN failed IS NOT NULL THEN 'bad_value' END AS reason
   FROM (SELECT *, {_first_failed_sql()} AS failed
-        FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')})))
+        FROM (SELECT *, entity IN (SELECT entity FROM ({_KEPT}) GROUP BY entity, key HAVING count(*) > 1) AS renumbered
+              FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')}))))
 WHERE reason IS NOT NULL
 """
 

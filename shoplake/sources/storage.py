@@ -3,9 +3,9 @@
 Two kinds of table live under a folder:
 
 - **Append-only** (the fact table): each append is one Spark write into a new
-  ``load_id=<seq>-<uuid>`` subfolder. Spark's file commit protocol makes the
-  files visible only when the write job commits, so an interrupted append
-  leaves nothing a reader sees; a rerun simply writes a new load.
+  ``load_id=<seq>-<uuid>`` subfolder. Readers open only loads that carry
+  Spark's ``_SUCCESS`` marker, so an interrupted append leaves nothing they
+  see, even if it stopped while committing; a rerun simply writes a new load.
 - **Replaced** (staged tables): each replacement writes a complete new
   ``v-<seq>-<uuid>`` version folder; the current version is the newest one
   carrying Spark's ``_SUCCESS`` marker. A failed write never becomes current,
@@ -114,10 +114,9 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All committed loads of an append-only table."""
     schema = table_schema(spark, path)
-    with_load = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-    if not any(d.startswith(f"{LOAD_COLUMN}=") for d in list_dirs(spark, path)):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(with_load).parquet(path).drop(LOAD_COLUMN)
+    loads = [f"{path}/{d}" for d in list_dirs(spark, path)
+             if d.startswith(f"{LOAD_COLUMN}=") and exists(spark, f"{path}/{d}/_SUCCESS")]
+    return spark.read.schema(schema).parquet(*loads) if loads else spark.createDataFrame([], schema)
 
 
 def append_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

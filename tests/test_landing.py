@@ -48,8 +48,10 @@ def test_land_is_idempotent_and_drops_headers(spark):
     assert zone.land(spark, lines, root).count() == 0
     again = landed(spark, [("customers", 3, 5, [H, "30,c"])], first_line_id=100)
     assert [r.status for r in zone.land(spark, again, root).collect()] == ["repeat"]
+    corrected = landed(spark, [("customers", 2, 6, [H, "2,b"])], first_line_id=200)
+    assert [r.status for r in zone.land(spark, corrected, root).collect()] == ["accepted"]
     history = sorted((r.batch_id, r.line_no, r.line) for r in zone.history(spark, root).collect())
-    assert history == [(1, 2, "1,a"), (1, 3, ""), (3, 2, "3,c")]
+    assert history == [(1, 2, "1,a"), (1, 3, ""), (2, 2, "2,b"), (3, 2, "3,c")]
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])

@@ -47,31 +47,63 @@ def test_stage_loads_clean_rows(spark):
     assert rows[20].stock_quantity == 100
 
 
-def test_failed_stage_keeps_previous_rows(spark):
-    root = work_dir(spark, "test-stage-fail")
-    zone.land(spark, landed(spark, clean_deliveries()), f"{root}/landing")
-    stage(spark, f"{root}/landing", f"{root}/warehouse", "customers")
-    bad = landed(spark, [("customers", 2, 5, [HEADERS["customers"], "abc,Cy,Moe,Oslo,NO,1,c@x.io,3/5/2024",
-                                              "7,Dee,Roe,Rome,IT,2,d@x.io,2024-02-01 00:00:00,extra"])],
-                 first_line_id=100)
-    zone.land(spark, bad, f"{root}/landing")
-    with pytest.raises(StagingError) as err:
-        stage(spark, f"{root}/landing", f"{root}/warehouse", "customers")
-    assert err.value.report["bad_rows"] == 1
-    assert sorted(r.customer_id for r in read_staged(spark, f"{root}/warehouse", "customers").collect()) == [1, 2]
-    quarantined = {r.line_id: r.reason for r in storage.read_appended(
-        spark, f"{root}/warehouse/quarantine/customers").collect()}
-    assert quarantined == {101: "bad_value", 102: "too_many_fields"}
-
-
-def test_null_required_key_fails(spark):
-    root = work_dir(spark, "test-stage-null")
-    lines = landed(spark, [("customers", 1, 0, [HEADERS["customers"], ",Ann,Lee,Cluj,RO,1,a@x.io,",
-                                                "2,Bob,Kay,Oslo,NO,2,b@x.io,"])])
-    zone.land(spark, lines, f"{root}/landing")
-    with pytest.raises(StagingError) as err:
-        stage(spark, f"{root}/landing", f"{root}/warehouse", "customers")
-    assert err.value.report["null_keys"] == 1
+def staged_keys(spark, root, name="customers"):
+    return sorted(r[0] for r in read_staged(spark, f"{root}/warehouse", name).collect())
+
+
+def quarantined(spark, root, name="customers"):
+    rows = storage.read_appended(spark, f"{root}/warehouse/quarantine/{name}").collect()
+    return sorted((r.line_id, r.reason, r.column) for r in rows)
+
+
+def test_bad_lines_are_quarantined_once_and_the_rest_loads(spark):
+    root = work_dir(spark, "test-stage-bad")
+    lines = landed(spark, [("customers", 1, 0, [HEADERS["customers"], "1,Ann,Lee,Cluj,RO,1,a@x.io,", "2,Bob,Kay,Oslo,NO,2,b@x.io,3/5/2024",
+                                                ",Cy,Moe,Oslo,NO,1,c@x.io,", "7,Dee,Roe,Rome,IT,2,d@x.io,2024-02-01 00:00:00,extra"])])
+    zone.land(spark, lines, f"{root}/landing", HEADERS)
+    for _ in range(2):
+        report = stage(spark, f"{root}/landing", f"{root}/warehouse", "customers")
+        assert (report["rows_loaded"], report["bad_rows"], report["null_keys"]) == (1, 2, 1)
+        assert staged_keys(spark, root) == [1]
+        assert quarantined(spark, root) == [(3, "bad_value", "created_at"), (4, "null_key", None), (5, "too_many_fields", None)]
+
+
+def test_batches_that_landed_late_are_staged(spark):
+    root = work_dir(spark, "test-stage-late")
+    rows = {b: f"{b},a,,,,,," for b in (1, 2, 3)}
+    for first_line, (batch, hour) in zip((1, 10, 20), ((1, 5), (2, 5), (3, 4))):
+        zone.land(spark, landed(spark, [("customers", batch, hour, [HEADERS["customers"], rows[batch]])], first_line), f"{root}/landing", HEADERS)
+        if batch != 2:
+            stage(spark, f"{root}/landing", f"{root}/warehouse", "customers")
+    assert staged_keys(spark, root) == [1, 2, 3]
+
+
+def test_a_withdrawn_batch_is_replaced_by_the_corrected_one(spark):
+    root = work_dir(spark, "test-stage-withdraw")
+    send = lambda batch, hour, line, row, header=HEADERS["customers"]: zone.land(
+        spark, landed(spark, [("customers", batch, hour, [header, row])], line), f"{root}/landing", HEADERS)
+    run = lambda: stage(spark, f"{root}/landing", f"{root}/warehouse", "customers")
+    send(1, 0, 1, "1,a,,,,,,not a time")
+    with pytest.raises(StagingError):
+        run()
+    assert staged_keys(spark, root) == []
+    send(2, 1, 10, "2,b,,,,,,")
+    assert run()["rows_loaded"] == 1
+    assert zone.withdraw(spark, f"{root}/landing", "customers", 1, "bad times") == 1
+    send(1, 2, 20, "1,a,,,,,,", header="other,header")
+    send(1, 3, 30, "1,a,,,,,,2024-01-01 00:00:00")
+    assert run()["rows_loaded"] == 2 and staged_keys(spark, root) == [1, 2]
+    assert quarantined(spark, root) == [(2, "bad_value", "created_at")]
+
+
+def test_uncommitted_appends_are_not_read(spark):
+    path = f"{work_dir(spark, 'test-append')}/t"
+    storage.create_table(spark, path, CUSTOMERS)
+    row = spark.createDataFrame([(1, "a", None, None, None, None, None, None)], CUSTOMERS)
+    row.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/load_id=0-stopped")
+    assert storage.read_appended(spark, path).count() == 0
+    storage.append_table(spark, row, path)
+    assert storage.read_appended(spark, path).count() == 1
 
 
 def test_repaired_keys_carry_over_between_runs(spark):
