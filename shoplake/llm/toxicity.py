@@ -88,6 +88,10 @@ def fit(is_toxic: np.ndarray, sets: list[np.ndarray], prior: float, features: in
     n_toxic, n_other = int(is_toxic.sum()), int((~is_toxic).sum())
     if not n_toxic or not n_other:
         return Model(np.empty(0, np.uint64), np.empty(0), -10.0)
+    # A feature of fewer toxic texts can't be clear, so leave it out from the start.
+    values, counts = np.unique(np.concatenate([s for s, t in zip(sets, is_toxic) if t]), return_counts=True)
+    likely = values[counts > CLEAR]
+    sets = [s[np.isin(s, likely, assume_unique=True)] for s in sets]
     values = np.concatenate(sets)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     known, column = np.unique(values, return_inverse=True)
