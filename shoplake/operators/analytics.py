@@ -174,7 +174,7 @@ def approx_key_check(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFra
         frames.append(df.agg(F.count(F.lit(1)).alias("rows"),
                              F.approx_count_distinct(df.columns[0], rsd).cast("double").alias("keys_estimate"))
                       .select(F.lit(name).alias("table_name"), "rows", "keys_estimate",
-                              (F.lit(1.0) - F.col("keys_estimate") / F.col("rows")).alias("repeated_share")))
+                              (F.lit(1.0) - F.try_divide("keys_estimate", F.col("rows"))).alias("repeated_share")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -76,3 +76,12 @@ def test_landing_sink_rerun_of_a_batch_adds_nothing(spark, split_root):
     sink(batch, 0)
     again = spark.read.parquet(f"{base}/orders")
     assert first > 0 and again.count() == first == again.select("line_id").distinct().count()
+
+
+def test_deliveries_split_over_files_land_whole(spark, data_root):
+    """Lines of one delivery arrive in several files, one per trigger, in no order."""
+    root = work_dir(spark, "test-split-landing")
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/landed_csv_lines.parquet").where("entity = 'orders'")
+    lines.repartition(6, F.xxhash64("line_id")).write.parquet(f"{root}/landed_csv_lines.parquet")
+    got = jobs.streaming_landing_ingest_job(spark, root, max_files_per_trigger=1)
+    assert assert_same_rows(got, jobs.STREAMING_LANDING_INGEST_SQL, data_dir("sf0.001")) > 0
