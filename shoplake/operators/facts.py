@@ -99,7 +99,9 @@ def enrich_grain(grain: DataFrame, reviews: DataFrame, products: DataFrame,
                                          F.lit(True).alias("_ordered"))
     countries = (customers.select("customer_id", F.col("country").alias("customer_country"))
                  .distinct())
-    with_product = grain.join(ratings, "product_id").join(product_attrs, "product_id")
+    # One join of the events for all that a product adds.
+    rated = ratings.join(product_attrs, "product_id").withColumn("_rated", F.lit(True))
+    with_product = lookup(grain, rated, ["product_id"]).where("_rated").drop("_rated")
     with_customer = lookup(lookup(with_product, pairs, ["customer_id", "product_id"]),
                            countries, ["customer_id"])
     return (with_customer

@@ -4,8 +4,8 @@ In a shuffled join every row whose key is NULL hashes to the same partition,
 so if a third of the rows lack a customer, one task receives a third of the
 data although none of those rows can match. The helpers here add a salt
 column to the join key: rows with a NULL key get a salt from 1 to
-``buckets`` taken from a hash of the row, every other row (and the lookup
-side) gets 0. Matching is unchanged, because a NULL key never equals
+``buckets`` taken from the partition they are read in, every other row (and the
+lookup side) gets 0. No other column is read for it. Matching is unchanged, because a NULL key never equals
 anything, but the NULL-key rows now spread over ``buckets`` join partitions.
 When the lookup side is small enough to broadcast, the salt costs nothing.
 """
@@ -37,7 +37,7 @@ def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "l
     if how not in ("left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
     spread = F.when(_any_null(keys),
-                    F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)) + 1
+                    F.pmod(F.spark_partition_id().cast("long"), F.lit(buckets)) + 1
                     ).otherwise(F.lit(0))
     salted_left = left.withColumn(SALT, spread)
     # Always 0, but computed from the row: a literal 0 would be folded into a

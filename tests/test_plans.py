@@ -1,6 +1,7 @@
 """Plan shape: filters reach the scan, no Python in the hot path, no single-task windows."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from compare import data_dir
@@ -42,3 +43,9 @@ def test_reports_use_no_python(spark, data_root):
     for name in ["source_quality_gate", "product_interaction_funnel", "approx_rating_quantiles"]:
         text = plan_text(getattr(reports, f"{name}_job")(spark, data_dir("sf0.01")))
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text
+
+
+def test_lookups_read_only_the_columns_they_need(spark, data_root):
+    plan = plan_text(reports.monthly_category_revenue_job(spark, data_dir("sf0.01")))
+    schemas = re.findall(r"ReadSchema: struct<[^>]*>", plan)
+    assert any("order_date" in x for x in schemas) and not any("status" in x for x in schemas)
