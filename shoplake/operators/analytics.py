@@ -141,10 +141,15 @@ def review_coverage(products: DataFrame, reviews: DataFrame) -> DataFrame:
 
 # --- approximate ---------------------------------------------------------------
 
-def approx_distinct_customers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per product (fixed-size state per group)."""
+def approx_distinct_customers(events: DataFrame, bits: int = 12) -> DataFrame:
+    """Estimated distinct customers per product from a sketch of ``2 ** bits`` slots each.
+
+    A sketch starts small and grows only with its customers, so a product of few
+    customers costs little in every task. With 12 bits the error is about 2%.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(bits)))
     return (events.where(F.col("product_id").isNotNull()).groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")))
+            .agg(estimate.cast("double").alias("customers_estimate")))
 
 
 def approx_rating_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
@@ -77,13 +77,17 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def key_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """First-column values on two or more rows, with rows and distinct whole rows.
 
-    Rows are first grouped on every column, so a hot key arrives at its
+    The keys alone show which of them repeat; only rows of those are compared
+    whole. They are first grouped on every column, so a hot key arrives at its
     final aggregation as one row per distinct row, not one per copy.
     """
     frames = []
     for name, df in tables.items():
         key = _key(df)
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        repeated = (df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
+                    .where("_n > 1").select("_repeated"))
+        rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+        per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         frames.append(per_row.groupBy(F.col(key).cast("long").alias("key_value"))
                       .agg(F.sum("_copies").cast("long").alias("rows"),
                            F.count(F.lit(1)).alias("distinct_rows"))
@@ -92,6 +96,23 @@ def key_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def hot_keys(tables: Mapping[str, DataFrame], keys=("customer_id", "product_id"), k: int = 10) -> DataFrame:
+    """The ``k`` values with the most rows of each table's ``keys``, and their share of all its rows.
+
+    NULL is a value like any other. Ties go to the smaller value, NULL first.
+    """
+    frames = [df.select(*[F.col(c).cast("long") for c in keys if c in df.columns])
+              .unpivot([], [c for c in keys if c in df.columns], "key_column", "key_value")
+              .withColumn("table_name", F.lit(name)) for name, df in tables.items()]
+    column = ["table_name", "key_column"]
+    counts = _union(frames).groupBy(*column, "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    totals = counts.groupBy(*column).agg(F.sum("row_count").alias("_rows"))
+    order = Window.partitionBy(*column).orderBy(F.desc("row_count"), F.asc_nulls_first("key_value"))
+    top = counts.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return top.join(totals, column).select(*column, "position", "key_value", "row_count",
+                                           (F.col("row_count") / F.col("_rows")).alias("share"))
+
+
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, rows, null_count) for every column; NaN is missing."""
     frames = []

@@ -154,6 +154,21 @@ def quality_report(fact: DataFrame, products: DataFrame, customers: DataFrame,
             .select("position", "check_name", "violations", "passed", "columns"))
 
 
+def failed_checks(fact: DataFrame, products: DataFrame, customers: DataFrame, as_of=None,
+                  low: float = 0.0, high: float = 5.0) -> DataFrame:
+    """``fact`` rows with ``failed_check``: the first of the gate's row checks that each breaks, or NULL."""
+    pkeys = products.select("product_id").distinct().withColumn("_p", F.lit(True))
+    ckeys = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
+    rating = F.col("rating")
+    missing = F.greatest(*[is_missing(fact, c) for c in fact.columns])
+    check = (F.when(missing, F.lit("null_values"))
+             .when((rating < low) | (rating > high), F.lit("rating_range"))
+             .when(F.col("_p").isNull() | F.col("_c").isNull(), F.lit("orphan_ids"))
+             .when(F.col("timestamp") > run_clock(as_of), F.lit("future_timestamps")))
+    checked = lookup(lookup(fact, pkeys, ["product_id"]), ckeys, ["customer_id"])
+    return checked.select(*fact.columns, check.alias("failed_check"))
+
+
 def enforce_gate(report: DataFrame) -> list[dict]:
     """Collect a gate report (a handful of rows) and raise at the first failed check."""
     rows = [r.asDict() for r in report.orderBy("position").collect()]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.facts import new_fact_rows, new_popularity_rows
+from shoplake.operators.quality import failed_checks
 from shoplake.schemas import FACT
 from shoplake.sources import storage
 
@@ -54,6 +55,34 @@ def load_popularity(spark: SparkSession, path: str, events: DataFrame, reviews:
     return storage.append_table(spark, rows, path)
 
 
+def append_query(spark: SparkSession, path: str, query: str) -> DataFrame:
+    """Append the result of a SQL query to the table at ``path`` and return the new rows.
+
+    The query reads the session's tables and views by name. If the table does
+    not exist or the query fails, nothing is created or changed.
+    """
+    storage.table_schema(spark, path)
+    return append_rows(spark, path, spark.sql(query))
+
+
+def load_audited(spark: SparkSession, path: str, quarantine: str, candidates: DataFrame,
+                 products: DataFrame, customers: DataFrame, work: str, as_of=None) -> DataFrame:
+    """Append the new candidates that pass the fact's row checks; quarantine the others.
+
+    Returns the candidates whose key is not in the table yet, with the first
+    check that each fails, or NULL. The quarantine always holds the failing
+    rows of the latest load: they are candidates again in the next one. ``work``
+    is a new folder for the checked rows, so that both tables get the same ones.
+    """
+    fresh = new_fact_rows(candidates, storage.read_appended(spark, path))
+    failed_checks(fresh, products, customers, as_of).write.parquet(work)
+    checked = spark.read.parquet(work)
+    storage.create_table(spark, quarantine, checked.schema)
+    storage.replace_table(spark, checked.where("failed_check IS NOT NULL"), quarantine)
+    storage.append_table(spark, checked.where("failed_check IS NULL"), path)
+    return checked
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """All committed rows of the fact table."""
     return storage.read_appended(spark, path)

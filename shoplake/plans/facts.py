@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import facts, quality
-from shoplake.plans.fact_load import append_rows, create_fact_table, load_popularity, read_fact
+from shoplake.plans.fact_load import append_query, append_rows, create_fact_table, load_audited, load_popularity, read_fact
 from shoplake.session import work_dir
 from shoplake.sources.tables import ShopTables, shop_tables
 
@@ -153,6 +153,43 @@ def append_fact_rows_job(spark: SparkSession, root: str,
     return read_fact(spark, path)
 
 
+def audited_fact_load_job(spark: SparkSession, root: str, cutoff: str = EARLIER_RUNS_CUTOFF,
+                          as_of: str = HISTORY_CLOSE) -> DataFrame:
+    """The rows one audited load takes after earlier runs, each with the check that kept it out, if any."""
+    t = shop_tables(spark, root)
+    path = _new_fact_table(spark)
+    work = work_dir(spark, "audited")
+    taken = None
+    for number, events in enumerate([events_before(t, cutoff), t.events]):
+        candidates = popularity(t, events)
+        taken = load_audited(spark, path, f"{work}/quarantine", candidates, t.products, t.customers,
+                             f"{work}/checked-{number}", as_of)
+    return taken
+
+
+ORDERS_AS_FACTS = """
+SELECT o.product_id, o.customer_id, p.product_name, p.category AS product_category, 'order' AS interaction_type,
+       'yes' AS was_ordered, CAST(NULL AS DOUBLE) AS rating, c.country AS customer_country, o.order_date AS timestamp
+FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
+LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+"""
+
+
+def run_sql_load_job(spark: SparkSession, root: str, query: str = ORDERS_AS_FACTS) -> DataFrame:
+    """The fact table after the result of a SQL query over the staged tables was appended to it.
+
+    The tables are registered as temporary views under their own names, the
+    fact as ``fact_product_popularity``.
+    """
+    t = shop_tables(spark, root)
+    path = _new_fact_table(spark)
+    append_rows(spark, path, popularity(t))
+    for name, table in {**t.by_table_name(), "fact_product_popularity": read_fact(spark, path)}.items():
+        table.createOrReplaceTempView(name)
+    append_query(spark, path, query)
+    return read_fact(spark, path)
+
+
 def fact_after_two_loads(spark: SparkSession, root: str,
                          cutoff: str = EARLIER_RUNS_CUTOFF) -> DataFrame:
     """The fact table after earlier runs and then two daily loads of all data."""
@@ -510,3 +547,25 @@ SELECT 'stale' AS side, * FROM (SELECT * FROM i EXCEPT SELECT * FROM r)
 UNION ALL
 SELECT 'missing', * FROM (SELECT * FROM r EXCEPT SELECT * FROM i)
 """
+
+
+def _audited_sql(fact: str) -> str:
+    return f"""
+SELECT f.*, CASE WHEN f.product_id IS NULL OR customer_id IS NULL OR product_name IS NULL OR product_category IS NULL
+                      OR interaction_type IS NULL OR was_ordered IS NULL OR rating IS NULL OR isnan(rating)
+                      OR customer_country IS NULL OR "timestamp" IS NULL THEN 'null_values'
+                 WHEN rating < 0 OR rating > 5 THEN 'rating_range'
+                 WHEN NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = f.product_id)
+                   OR NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = f.customer_id) THEN 'orphan_ids'
+                 WHEN "timestamp" > TIMESTAMP '{HISTORY_CLOSE}' THEN 'future_timestamps' END AS failed_check
+FROM ({fact}) f"""
+
+
+AUDITED_FACT_LOAD_SQL = f"""
+WITH t AS (SELECT * FROM ({_audited_sql(popularity_sql(_EARLIER_EVENTS))}) WHERE failed_check IS NULL),
+n AS ({_audited_sql(popularity_sql())})
+SELECT * FROM n WHERE NOT EXISTS (
+  SELECT 1 FROM t WHERE t.product_id = n.product_id AND t.customer_id = n.customer_id AND t."timestamp" = n."timestamp")
+"""
+
+RUN_SQL_LOAD_SQL = f"{popularity_sql()} UNION ALL {ORDERS_AS_FACTS}"

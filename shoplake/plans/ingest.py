@@ -34,7 +34,20 @@ def read_landed_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_csv_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Data lines with more CSV fields than their entity's declared width."""
-    return landing.malformed_lines(landed_lines(spark, root))
+    _, rejected = split_malformed(landed_lines(spark, root), work_dir(spark, "parsed"))
+    return rejected.select("line_id", "entity", "field_count", "width")
+
+
+def split_malformed(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse all data lines once and store them at ``path``; returns the kept and the rejected ones.
+
+    A line is rejected if it has more fields than its entity's ``width``.
+    """
+    parsed = landing.parsed_lines(lines).withColumn("width", landing.entity_width(F.col("entity")))
+    too_wide = F.coalesce(F.col("field_count") > F.col("width"), F.lit(False))
+    parsed.withColumn("rejected", too_wide).write.partitionBy("rejected").parquet(path)
+    stored = lines.sparkSession.read.schema(parsed.schema.add("rejected", "boolean")).parquet(path)
+    return stored.where("NOT rejected").drop("rejected"), stored.where("rejected").drop("rejected")
 
 
 def header_mismatch_batches_job(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +173,27 @@ def staging_load_report_job(spark: SparkSession, root: str) -> DataFrame:
     return staging_load_report(landed_lines(spark, root))
 
 
+def quarantine_trend(lines: DataFrame) -> DataFrame:
+    """Per entity and day on which batches were accepted: data lines, and quarantined ones by reason.
+
+    The share is NULL on a day without data lines.
+    """
+    reasons = ["too_many_fields", "null_key", "bad_value"]
+    batch = ["entity", "batch_id"]
+    accepted = landing.deliveries(lines, landing.staging_headers()).where("status = 'accepted'")
+    bad = quarantine(lines).groupBy(*batch).agg(*[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    per_day = (accepted.select(*batch, F.to_date("landed_at").alias("landed_day"), "data_lines")
+               .join(bad, batch, "left").groupBy("entity", "landed_day")
+               .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["data_lines", *reasons]]))
+    total = sum((F.col(r) for r in reasons), F.lit(0))
+    return per_day.withColumn("quarantined_share", F.try_divide(total, F.col("data_lines")))
+
+
+def quarantine_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines per entity, landing day and reason, to spot a source that starts sending bad values."""
+    return quarantine_trend(landed_lines(spark, root))
+
+
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the data lines of accepted batches that staging cannot load, with their
     raw text; return them with reason and column."""
@@ -316,3 +350,18 @@ SELECT dl.entity, deliveries, accepted, repeats, header_mismatches, coalesce(kep
        coalesce(bad_value, 0) AS bad_value, r.entity IS NOT NULL AS renumbered
 FROM dl LEFT JOIN k USING (entity) LEFT JOIN q USING (entity) LEFT JOIN r ON r.entity = dl.entity
 """
+
+QUARANTINE_TREND_SQL = f"""
+WITH a AS (SELECT entity, batch_id, CAST(d.landed_at AS DATE) AS landed_day,
+                  count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_lines
+           FROM ({_ACCEPTED}) d GROUP BY ALL),
+q AS (SELECT entity, batch_id, count(*) FILTER (WHERE reason = 'too_many_fields') AS too_many_fields,
+             count(*) FILTER (WHERE reason = 'null_key') AS null_key,
+             count(*) FILTER (WHERE reason = 'bad_value') AS bad_value
+      FROM ({QUARANTINE_BAD_ROWS_SQL}) GROUP BY ALL)
+SELECT entity, landed_day, sum(data_lines) AS data_lines, coalesce(sum(too_many_fields), 0) AS too_many_fields,
+       coalesce(sum(null_key), 0) AS null_key, coalesce(sum(bad_value), 0) AS bad_value,
+       (coalesce(sum(too_many_fields), 0) + coalesce(sum(null_key), 0) + coalesce(sum(bad_value), 0))
+       / nullif(sum(data_lines), 0) AS quarantined_share
+FROM a LEFT JOIN q USING (entity, batch_id) GROUP BY entity, landed_day
+"""

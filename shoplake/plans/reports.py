@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import analytics, cleaning, profiles
+from shoplake.operators.quality import QualityGateError, duplicate_rows
 from shoplake.plans.facts import HISTORY_CLOSE, popularity, popularity_sql
 from shoplake.schemas import STAGED_TABLES
+from shoplake.session import work_dir
 from shoplake.sources.tables import shop_tables
 
 # Order in which reports list the staged tables.
@@ -56,20 +58,34 @@ def source_future_timestamps_job(spark: SparkSession, root: str, as_of: str = HI
 
 
 def source_quality_gate_job(spark: SparkSession, root: str, as_of: str = HISTORY_CLOSE) -> DataFrame:
-    """Report of every source check; :func:`enforce_source_gate` fails on it."""
-    return profiles.source_gate(_tables(spark, root), as_of)
-
-
-def enforce_source_gate(report: DataFrame) -> list[dict]:
-    """Collect the source gate's report (one row per table and check) and raise if any failed."""
-    rows = [r.asDict() for r in report.collect()]
+    """The stored report of every source check, whether or not one fails."""
+    path = work_dir(spark, "source-gate")
+    try:
+        run_source_gate(_tables(spark, root), path, as_of)
+    except QualityGateError:
+        pass
+    return spark.read.parquet(path)
+
+
+def run_source_gate(tables: dict[str, DataFrame], path: str, as_of: str | None = None) -> list[dict]:
+    """Check the source tables, store the whole report at ``path``, and raise if any check failed.
+
+    The report has one row per table and check.
+    """
+    report = profiles.source_gate(tables, as_of)
+    report.write.parquet(path)
+    rows = [r.asDict() for r in report.sparkSession.read.parquet(path).collect()]
     failed = [f"{r['table_name']}.{r['check_name']}" for r in rows if not r["passed"]]
     if failed:
-        from shoplake.operators.quality import QualityGateError
         raise QualityGateError(f"source checks failed: {', '.join(failed)}", rows)
     return rows
 
 
+def hot_key_report_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The customers and products that hold the most rows of each staged table and of the fact."""
+    return profiles.hot_keys(_tables(spark, root) | {"fact": popularity(shop_tables(spark, root))}, k=k)
+
+
 def review_rating_domain_job(spark: SparkSession, root: str) -> DataFrame:
     """Reviews rated outside the documented 1 to 5 scale."""
     r = F.col("rating")
@@ -87,7 +103,6 @@ def allowed_text_rows_job(spark: SparkSession, root: str,
 
 def duplicate_event_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour events delivered more than once, with their copies."""
-    from shoplake.operators.quality import duplicate_rows
     return duplicate_rows(shop_tables(spark, root).events, "copies")
 
 
@@ -378,3 +393,18 @@ FROM (SELECT customer_id, product_id, min(order_date) AS first_order, count(DIST
 LEFT JOIN (SELECT DISTINCT product_id, category FROM shop_products) p USING (product_id)
 GROUP BY ALL
 """
+
+_KEY_COLUMNS = [("shop_customers", "customer_id"), ("shop_products", "product_id"),
+                *[(t, c) for t in ("shop_orders", "customer_behaviour", "product_reviews", "fact")
+                  for c in ("customer_id", "product_id")]]
+HOT_KEY_REPORT_SQL = f"""
+WITH fact AS ({popularity_sql()}),
+k AS ({' UNION ALL '.join(f"SELECT '{t}' AS table_name, '{c}' AS key_column, {c} AS key_value FROM {t}"
+                          for t, c in _KEY_COLUMNS)}),
+n AS (SELECT table_name, key_column, key_value, count(*) AS row_count FROM k GROUP BY ALL)
+SELECT table_name, key_column,
+       row_number() OVER (PARTITION BY table_name, key_column
+                          ORDER BY row_count DESC, key_value NULLS FIRST) AS position,
+       key_value, row_count, row_count / sum(row_count) OVER (PARTITION BY table_name, key_column) AS share
+FROM n QUALIFY position <= 10
+"""

@@ -3,12 +3,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir
 from shoplake import schemas
 from shoplake.operators import facts
+from shoplake.plans import fact_load
 from shoplake.plans import facts as jobs
+from shoplake.sources import storage
 
 T1 = dt.datetime(2024, 1, 10, 8, 0, 0)
 T2 = dt.datetime(2024, 1, 11, 9, 30, 0)
@@ -105,7 +108,8 @@ def test_equals_join_then_group_form(spark, data_root):
     "dropped_fact_events", "fact_delta", "incremental_popularity_load", "null_safe_incremental_load",
     "append_fact_rows", "fact_rebuild_drift", "fact_row_reconciliation", "popularity_by_product",
     "row_count", "duplicate_rows", "null_count", "null_profile", "rating_range", "orphan_customers",
-    "future_timestamps", "orphan_report", "fact_quality_gate", "orphan_products", "duplicate_keys"])
+    "future_timestamps", "orphan_report", "fact_quality_gate", "orphan_products", "duplicate_keys",
+    "audited_fact_load", "run_sql_load"])
 def test_matches_result_sql(spark, data_root, scale, name):
     folder = data_dir(scale)
     assert_same_rows(getattr(jobs, f"{name}_job")(spark, folder), getattr(jobs, f"{name.upper()}_SQL"), folder)
@@ -121,3 +125,34 @@ def test_rounding_matches_exact_half_away_from_zero_for_all_small_means(spark):
     got = pairs.select("n", "s", F.round(F.col("s").cast("double") / F.col("n"), 2).alias("r"))
     exact = (F.signum("s") * F.floor((200 * F.abs("s") + F.col("n")) / (2 * F.col("n")))) / 100
     assert got.where(F.col("r") != exact).count() == 0
+
+
+def test_audited_load_quarantines_and_takes_again(spark, tmp_path):
+    row = lambda product, customer, rating=4.0, time=T1: (product, customer, "Lamp", "Home", "click", "no", rating, "RO", time)
+    products = spark.createDataFrame([(10,)], "product_id long")
+    customers = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    candidates = spark.createDataFrame(
+        [row(10, 1), row(10, 2, time=T2), row(10, None), row(10, 2, 7.0), row(99, 1), row(10, 1, time=dt.datetime(2030, 1, 1))],
+        schemas.FACT)
+    fact, quarantine = f"{tmp_path}/fact", f"{tmp_path}/quarantine"
+    fact_load.create_fact_table(spark, fact)
+    checks = []
+    for run in range(2):
+        taken = fact_load.load_audited(spark, fact, quarantine, candidates, products, customers, f"{tmp_path}/{run}", "2025-01-01")
+        checks.append(sorted(r.failed_check or "" for r in taken.collect()))
+        assert fact_load.read_fact(spark, fact).count() == 2
+        assert storage.read_replaced(spark, quarantine).count() == 4
+    failed = ["future_timestamps", "null_values", "orphan_ids", "rating_range"]
+    assert checks == [["", "", *failed], failed]
+
+
+def test_query_load_needs_its_table_and_a_valid_query(spark, tmp_path):
+    good = "SELECT 1L AS n"
+    with pytest.raises(storage.TableMissingError):
+        fact_load.append_query(spark, f"{tmp_path}/absent", good)
+    assert not storage.exists(spark, f"{tmp_path}/absent")
+    storage.create_table(spark, f"{tmp_path}/t", spark.sql(good).schema)
+    fact_load.append_query(spark, f"{tmp_path}/t", good)
+    with pytest.raises(AnalysisException):
+        fact_load.append_query(spark, f"{tmp_path}/t", "SELECT n FROM no_such_table")
+    assert storage.read_appended(spark, f"{tmp_path}/t").collect() == [(1,)]

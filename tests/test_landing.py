@@ -124,7 +124,7 @@ def test_replay_keys_5_9_5_then_100(spark):
 
 @pytest.mark.parametrize("name", [
     "read_landed_csv", "malformed_csv_rows", "header_mismatch_batches", "landing_batch_summary",
-    "arrival_row_numbers", "repair_keys", "conform_types", "quarantine_bad_rows"])
+    "arrival_row_numbers", "repair_keys", "conform_types", "quarantine_bad_rows", "quarantine_trend"])
 def test_matches_result_sql(spark, data_root, name):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(ingest, f"{name}_job")(spark, folder), getattr(ingest, f"{name.upper()}_SQL"), folder)
@@ -147,3 +147,24 @@ def test_key_repair_replay_on_landed_data(spark, data_root):
                         _sequential_replay([[k for _, k in b] for b in ordered])))
     got = {r.line_id: r.customer_id for r in ingest.key_repair_replay_job(spark, data_dir("sf0.01")).collect()}
     assert got == expected
+
+
+def test_load_report_and_trend_by_hand(spark):
+    # Made-up deliveries: a repeat, another header, and one line of each kind that staging cannot load.
+    row = "{},Ann,Lee,Rome,IT,1,a@b.example,2024-01-01 00:00:00"
+    lines = landed(spark, [
+        ("customers", 1, 1, [H, row.format(1), row.format(2) + ",extra", "", row.format("")]),
+        ("customers", 1, 2, [H, row.format(8)]),
+        ("customers", 2, 30, [H, "3,Ann,Lee,Rome,IT,1,a@b.example,yesterday", row.format(4)]),
+        ("customers", 3, 31, ["id,name", "5,Ann"]),
+        ("customers", 4, 55, [H])])
+    assert [tuple(r) for r in ingest.staging_load_report(lines).collect()] == [("customers", 5, 3, 1, 1, 4, 1, 1, 1, False)]
+    trend = ingest.quarantine_trend(lines).orderBy("landed_day").collect()
+    assert [(r.landed_day.day, *r[2:]) for r in trend] == [(1, 3, 1, 1, 0, 2 / 3), (2, 2, 0, 0, 1, 1 / 2), (3, 0, 0, 0, 0, None)]
+
+
+def test_malformed_lines_are_stored_beside_the_kept_ones(spark, tmp_path):
+    lines = landed(spark, [("products", 1, 1, ["header", "1,a", "1,2,3,4,5,6,7,8", "", "2,b"])])
+    kept, rejected = ingest.split_malformed(lines, f"{tmp_path}/parsed")
+    assert sorted(r.line for r in kept.collect()) == ["1,a", "2,b"]
+    assert [(r.line_id, r.field_count, r.width) for r in rejected.collect()] == [(3, 8, 7)]

@@ -1,19 +1,23 @@
 """Source checks, analytics and approximate reports."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir
-from shoplake.operators import analytics, cleaning
+from shoplake.operators import analytics, cleaning, profiles
+from shoplake.operators.quality import QualityGateError
 from shoplake.plans import reports
 from shoplake.plans.models import propensity_holdout_auc
+from shoplake.schemas import BEHAVIOUR, CUSTOMERS, ORDERS, PRODUCTS, REVIEWS
 
 EXACT = ["has_duplicate_key", "staged_table_profile", "source_key_duplicates", "source_null_profile",
          "source_orphan_report", "source_future_timestamps", "source_quality_gate", "review_rating_domain",
          "allowed_text_rows", "duplicate_event_deliveries", "event_type_domain", "order_amount_range",
          "same_instant_event_types", "product_interaction_funnel", "top_products_by_engagement",
          "category_daily_engagement", "country_engagement", "ordered_vs_unordered_rating",
-         "monthly_category_revenue", "customer_order_summary", "verified_rating_gap", "review_coverage"]
+         "monthly_category_revenue", "customer_order_summary", "verified_rating_gap", "review_coverage", "hot_key_report"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -91,3 +95,39 @@ def test_top_products_ties_break_by_id(spark):
 def test_propensity_beats_chance_on_held_out_half_year(spark, data_root):
     result = propensity_holdout_auc(spark, data_dir("sf0.01"))
     assert result["pairs"] > 0 and result["auc"] > 0.7
+
+
+def test_source_gate_stores_its_report_before_it_fails(spark, tmp_path):
+    def tables(customers):
+        made = {"shop_customers": (customers, CUSTOMERS), "shop_products": ([], PRODUCTS), "shop_orders": ([], ORDERS),
+                "customer_behaviour": ([], BEHAVIOUR), "product_reviews": ([], REVIEWS)}
+        return {name: spark.createDataFrame(rows, schema) for name, (rows, schema) in made.items()}
+
+    empty = [None] * (len(CUSTOMERS) - 1)
+    assert all(r["passed"] for r in reports.run_source_gate(tables([(1, *empty)]), f"{tmp_path}/good"))
+    with pytest.raises(QualityGateError, match="shop_customers.null_key"):
+        reports.run_source_gate(tables([(1, *empty), (None, *empty)]), f"{tmp_path}/bad")
+    stored = spark.read.parquet(f"{tmp_path}/bad")
+    assert stored.where("NOT passed").select("table_name", "check_name", "violations").collect() == [
+        ("shop_customers", "null_key", 1)]
+    assert stored.count() == spark.read.parquet(f"{tmp_path}/good").count()
+
+
+def test_hot_keys_rank_ties_and_nulls(spark):
+    orders = spark.createDataFrame([(7, 1), (7, 2), (5, 2), (None, None), (5, None), (None, 3)],
+                                   "customer_id long, product_id long")
+    got = profiles.hot_keys({"orders": orders, "none": orders.limit(0)}, k=2).orderBy("key_column", "position").collect()
+    assert [tuple(r) for r in got] == [
+        ("orders", "customer_id", 1, None, 2, 2 / 6), ("orders", "customer_id", 2, 5, 2, 2 / 6),
+        ("orders", "product_id", 1, None, 2, 2 / 6), ("orders", "product_id", 2, 2, 2, 2 / 6)]
+
+
+def test_repeat_purchase_rate_by_hand(spark):
+    time = lambda month, day: dt.datetime(2024, month, day)
+    # Customer 1 orders product 1 again, customer 2 orders it once and product 2 later.
+    orders = spark.createDataFrame(
+        [(1, 1, 1, time(1, 5)), (2, 1, 1, time(3, 1)), (3, 2, 1, time(1, 9)), (4, 2, 2, time(2, 1)), (5, None, 2, time(2, 2))],
+        "order_id long, customer_id long, product_id long, order_date timestamp")
+    products = spark.createDataFrame([(1, "toys"), (2, "toys")], "product_id long, category string")
+    got = analytics.repeat_purchase_rate(orders, products).orderBy("month").collect()
+    assert [tuple(r) for r in got] == [("toys", dt.date(2024, 1, 1), 2, 1, 0.5), ("toys", dt.date(2024, 2, 1), 1, 0, 0.0)]
