@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.facts import mean_rating
+from shoplake.session import work_dir
 
 PAIR = ["customer_id", "product_id"]
 FEATURES = ["views", "clicks", "carts", "purchases", "other_events", "days_since_event",
@@ -82,13 +83,20 @@ def _logged(df: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
-    """Fit the feature scaling and logistic regression on labelled pairs."""
+    """Fit the feature scaling and logistic regression on labelled pairs.
+
+    The model is stored and read back, which leaves out its training summary:
+    that holds the session, and a session that ever observed a metric cannot be
+    sent to the tasks that score.
+    """
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
     ])
-    return pipeline.fit(_logged(labelled))
+    path = work_dir(labelled.sparkSession, "propensity-model")
+    pipeline.fit(_logged(labelled)).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

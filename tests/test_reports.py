@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir
@@ -93,6 +94,8 @@ def test_top_products_ties_break_by_id(spark):
 
 
 def test_propensity_beats_chance_on_held_out_half_year(spark, data_root):
+    # Scoring must also work in a session that has observed metrics before.
+    spark.range(1).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
     result = propensity_holdout_auc(spark, data_dir("sf0.01"))
     assert result["pairs"] > 0 and result["auc"] > 0.7
 
