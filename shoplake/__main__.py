@@ -1,12 +1,14 @@
-"""Command line: run the daily pipeline, or one job, with spark-submit or python.
+"""Command line: run the daily pipeline, one job, or a SQL load, with spark-submit or python.
 
     python -m shoplake daily --tables /data/shop --root /data/warehouse [--as-of "2025-01-01 00:00:00"]
     python -m shoplake job product_popularity --tables /data/shop --out /data/out/popularity
+    python -m shoplake sql "SELECT ... FROM shop_orders" --root /data/warehouse --target /data/warehouse/my_table
 
 ``daily`` lands the folder's ``landed_csv_lines``, stages the five entities,
 loads the fact table and runs its quality gate, exiting non-zero if staging
 or the gate fails. ``job`` runs one ``<name>_job`` from the plans and
-streaming modules and writes its result as Parquet.
+streaming modules and writes its result as Parquet. ``sql`` appends the result
+of a query over the staged tables and the fact table to an existing table.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import importlib
 import sys
 
 JOB_MODULES = ["shoplake.plans.facts", "shoplake.plans.ingest", "shoplake.plans.runs",
-               "shoplake.plans.reports", "shoplake.plans.models", "shoplake.streaming.jobs"]
+               "shoplake.plans.reports", "shoplake.plans.models", "shoplake.plans.recommendations", "shoplake.streaming.jobs"]
 
 
 def find_job(name: str):
@@ -41,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("name")
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
+    sql = sub.add_parser("sql", help="append a query's result to an existing table")
+    sql.add_argument("query")
+    sql.add_argument("--root", required=True, help="landing and warehouse folder of the daily run")
+    sql.add_argument("--target", required=True, help="folder of the table to append to")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -60,6 +66,12 @@ def main(argv: list[str] | None = None) -> int:
         for row in report:
             print(row)
         return 0
+    if args.command == "sql":
+        from shoplake.plans.fact_load import append_query
+        from shoplake.plans.pipeline import register_views
+        register_views(spark, args.root)
+        append_query(spark, args.target, args.query)
+        return 0
     find_job(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
 

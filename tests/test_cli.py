@@ -4,7 +4,11 @@ import os
 
 from compare import data_dir
 from shoplake.__main__ import main
+from shoplake.plans import fact_load, staging
+from shoplake.plans.pipeline import fact_path
+from shoplake.schemas import PRODUCTS
 from shoplake.session import work_dir
+from shoplake.sources import storage
 
 
 def test_job_writes_its_result(spark, data_root):
@@ -19,3 +23,16 @@ def test_daily_run_reports_failure_with_exit_code(spark, data_root):
     root = work_dir(spark, "test-cli-daily")
     # Customers never stage cleanly on the landed test data, so the run stops before the fact load.
     assert main(["daily", "--tables", data_dir("sf0.001"), "--root", root, "--as-of", "2025-01-01 00:00:00"]) == 1
+
+
+def test_sql_appends_a_query_over_the_staged_tables(spark):
+    root = work_dir(spark, "test-cli-sql")
+    staging.open_warehouse(spark, f"{root}/warehouse")
+    fact_load.create_fact_table(spark, fact_path(root))
+    row = (1, "Lamp", None, 3, "Home", 9.5, None)
+    storage.replace_table(spark, spark.createDataFrame([row], PRODUCTS), f"{root}/warehouse/tables/shop_products")
+    storage.create_table(spark, f"{root}/stock", spark.sql("SELECT 1L AS product_id, 1L AS stock").schema)
+    query = "SELECT stock_quantity AS stock, product_id FROM shop_products"
+    for _ in range(2):
+        assert main(["sql", query, "--root", root, "--target", f"{root}/stock"]) == 0
+    assert storage.read_appended(spark, f"{root}/stock").collect() == [(1, 3), (1, 3)]

@@ -49,3 +49,15 @@ def test_lookups_read_only_the_columns_they_need(spark, data_root):
     plan = plan_text(reports.monthly_category_revenue_job(spark, data_dir("sf0.01")))
     schemas = re.findall(r"ReadSchema: struct<[^>]*>", plan)
     assert any("order_date" in x for x in schemas) and not any("status" in x for x in schemas)
+
+
+def test_hot_product_is_split_in_the_fact_build(spark, data_root):
+    session = spark.newSession()
+    for key, value in {"autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1",
+                       "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                       "adaptive.skewJoin.skewedPartitionFactor": "2", "adaptive.advisoryPartitionSizeInBytes": "4KB",
+                       "adaptive.coalescePartitions.enabled": "false", "shuffle.partitions": "64"}.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    fact = facts.product_popularity_job(session, data_dir("sf0.1"))
+    fact.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[product_id", fact._jdf.queryExecution().executedPlan().toString())

@@ -33,24 +33,22 @@ def test_one_file_per_batch_matches_result_sql(spark, data_root, split_root, nam
     assert_same_rows(df, getattr(jobs, f"{name.upper()}_SQL"), data_dir("sf0.001"))
 
 
-def test_dedup_resumes_without_repeating_rows(spark, split_root):
+def test_dedup_resumes_with_new_files_that_repeat_old_rows(spark, split_root):
     base = work_dir(spark, "test-stream-resume")
     ev.prepare_streaming(spark)
-
-    def run(limit):
-        stream = ev.table_stream(spark, split_root, "customer_behaviour", BEHAVIOUR, 1)
-        query = (ev.distinct_events(stream).writeStream.format("parquet")
-                 .option("checkpointLocation", f"{base}/checkpoint")
-                 .trigger(availableNow=True).start(f"{base}/out"))
-        ev.run_to_end(query)
-
-    run(1)
-    first = spark.read.parquet(f"{base}/out").count()
-    run(1)
-    out = spark.read.parquet(f"{base}/out")
-    assert out.count() == first == out.distinct().count()
     source = spark.read.parquet(f"{split_root}/customer_behaviour.parquet")
-    assert first == source.distinct().count()
+    early = source.where("behavior_id % 2 = 0")
+
+    def run(delivered):
+        delivered.write.mode("append").parquet(f"{base}/in/customer_behaviour.parquet")
+        stream = ev.table_stream(spark, f"{base}/in", "customer_behaviour", BEHAVIOUR, 1)
+        ev.run_to_end(ev.distinct_events(stream).writeStream.format("parquet")
+                      .option("checkpointLocation", f"{base}/checkpoint")
+                      .trigger(availableNow=True).start(f"{base}/out"))
+        return spark.read.parquet(f"{base}/out").count()
+
+    assert 0 < run(early) == early.distinct().count() < source.distinct().count()
+    assert run(source) == source.distinct().count()
 
 
 def test_fact_sink_rerun_of_a_batch_adds_nothing(spark, split_root):
