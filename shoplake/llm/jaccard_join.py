@@ -181,8 +181,8 @@ def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     radius = 1 - percent / 100
     compared, placed = np.zeros(len(sets), bool), np.zeros(len(sets), bool)
 
-    def compare(i: int) -> np.ndarray:
-        """Link set ``i`` to all that are near; return those in its fringe."""
+    def compare(i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Link set ``i`` to all that are near; return those, and the others in its fringe."""
         compared[i] = True
         a, b = (np.searchsorted(values, sets[i], side=s) for s in ("left", "right"))
         holders = owner[np.repeat(a - (np.cumsum(b - a) - (b - a)), b - a) + np.arange((b - a).sum())]
@@ -190,13 +190,15 @@ def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
         near = _linked(shared, sizes[i], sizes, percent)
         joined = np.unique(label[near])
         label[np.isin(label, joined)] = joined[0]
-        placed[near] = True
         distance = 1 - shared / (sizes[i] + sizes - shared)
-        return np.flatnonzero(~near & (distance <= 2 * radius + 1e-9))
+        return near, np.flatnonzero(~near & (distance <= 2 * radius + 1e-9))
 
     for pivot in range(len(sets)):
-        if not placed[pivot]:
-            for i in compare(pivot):
+        if not placed[pivot] and not compared[pivot]:
+            near, fringe = compare(pivot)
+            # Only a pivot's fringe is followed up, so only a pivot places others.
+            placed[near] = True
+            for i in fringe:
                 if not compared[i]:
                     compare(i)
     return label

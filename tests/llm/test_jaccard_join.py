@@ -64,6 +64,13 @@ def test_components_equal_brute_force(spark, seed, region_documents, pivots):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts, 4, 80)
 
 
+def test_overlapping_excerpts_link_through_each_other():
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[start:start + 103]) for start in (0, 43, 14, 20, 24, 29)]
+    label = jaccard_join.link_region(shingle_sets(pa.array(texts), 4), 85)
+    assert label.tolist() == [0, 1, 2, 2, 2, 2] == [label for _, label in brute_force(dict(enumerate(texts)), 4, 85).values()]
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d e"), (3, "a b c d e"), (9, None)]
