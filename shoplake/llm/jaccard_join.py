@@ -18,7 +18,9 @@ pivot, the triangle inequality puts the other within twice that, so only
 documents in that fringe need comparing with the rest. A region too large for
 one task is cut into Voronoi cells by several pivots; documents near a border
 are copied to each cell they may have a partner in, and the cells are joined
-in the same way.
+in the same way. Where documents lie so far apart that cells would not save half
+of the comparisons, the region is dealt into blocks instead, and each pair of
+blocks is one task's work.
 
 NULL and empty texts have no shingles and link to nothing. Documents with equal
 sets of shingles count as one until the end. A NULL ``doc_id`` is in no
@@ -215,11 +217,22 @@ def _join_regions(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("region").applyInArrow(join, "a long, b long").where("a != b")
 
 
-def _split_regions(rows: DataFrame, percent: int, pivots: int) -> tuple[DataFrame, DataFrame]:
-    """Cut regions into Voronoi cells; returns links to pivots, and the cells' rows.
+def _pair_blocks(rows: DataFrame, sizes: DataFrame, region_documents: int) -> DataFrame:
+    """Deal the regions in ``sizes`` into blocks; each pair of blocks becomes a region of about ``region_documents``."""
+    blocks = F.ceil(2 * F.col("n") / region_documents)
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    dealt = rows.join(sizes.select("region", blocks.alias("blocks")), "region").withColumn("block", block)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block != other")
+    return dealt.select("doc_id", F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "shingles")
+
+
+def _split_regions(rows: DataFrame, percent: int, pivots: int, region_documents: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cut regions into Voronoi cells; returns links to pivots, the cells' rows, and rows of pairs of blocks.
 
     A pivot is compared with its whole region, so it leaves. In a cell, only
     documents beyond the radius of its pivot are open, with those they may link to.
+    Cells are used where they at least halve the pairs to compare, so cutting
+    comes to an end; other regions become pairs of blocks, which need no more cuts.
     """
     radius = 1 - percent / 100
     number = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("doc_id")))
@@ -229,15 +242,22 @@ def _split_regions(rows: DataFrame, percent: int, pivots: int) -> tuple[DataFram
     shared = F.size(F.array_intersect("shingles", "center"))
     size, other = F.size("shingles"), F.size("center")
     measured = rows.join(chosen, "region").select(
-        "region", "doc_id", "shingles", "pivot", (1 - shared / (size + other - shared)).alias("distance"),
+        "region", "doc_id", "pivot", (1 - shared / (size + other - shared)).alias("distance"),
         _linked(shared, size, other, percent).alias("near")).checkpoint()
     links = measured.where("near AND doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-    rest = measured.join(chosen.select(F.col("pivot").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    rest = measured.join(chosen.select("region", F.col("pivot").alias("doc_id")), ["region", "doc_id"], "left_anti")
     closest = rest.groupBy("region", "doc_id").agg(F.min("distance").alias("closest"))
     cells = rest.join(closest, ["region", "doc_id"]).where(F.col("distance") <= F.col("closest") + 2 * radius + 1e-9)
     border = cells.where("NOT near").groupBy("region", "pivot").agg(F.min("distance").alias("border"))
     open_rows = cells.join(border, ["region", "pivot"]).where(F.col("distance") >= F.col("border") - radius - 1e-9)
-    return links, open_rows.select("doc_id", F.xxhash64("region", "pivot").alias("region"), "shingles").checkpoint()
+    open_rows = open_rows.select("region", "doc_id", "pivot").checkpoint()
+
+    in_cells = open_rows.groupBy("region", "pivot").count().groupBy("region").agg(F.sum(F.col("count") * F.col("count")).alias("pairs"))
+    sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).join(in_cells, "region", "left")
+    spread = sizes.where(2 * F.col("pairs") > F.col("n") * F.col("n")).select("region", "n").checkpoint()
+    smaller = open_rows.join(spread, "region", "left_anti").join(rows, ["region", "doc_id"]).select(
+        "doc_id", F.xxhash64("region", "pivot").alias("region"), "shingles")
+    return links, smaller.checkpoint(), _pair_blocks(rows, spread, region_documents)
 
 
 def link_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80,
@@ -259,15 +279,16 @@ def link_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80
     distinct = stored(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")), "distinct")
     rows = stored(distinct.select("doc_id", "shingles").join(candidate_regions(distinct, percent), "doc_id"), "regions")
 
-    links = []
+    links, pairs = [], []
     while True:
         large = rows.groupBy("region").count().where(F.col("count") > region_documents).select("region")
         if large.isEmpty():
             break
-        to_pivots, cells = _split_regions(rows.join(large, "region", "left_semi"), percent, pivots)
+        to_pivots, cells, blocks = _split_regions(rows.join(large, "region", "left_semi"), percent, pivots, region_documents)
         links.append(to_pivots)
+        pairs.append(_join_regions(blocks, percent))
         rows = rows.join(large, "region", "left_anti").select("doc_id", "region", "shingles").union(cells)
-    for more in [_join_regions(rows, percent), *links]:
+    for more in [_join_regions(rows, percent), *pairs, *links]:
         more.write.mode("append").parquet(f"{work}/links")
     found = components(spark.read.parquet(f"{work}/links"))
 

@@ -71,6 +71,27 @@ def test_overlapping_excerpts_link_through_each_other():
     assert label.tolist() == [0, 1, 2, 2, 2, 2] == [label for _, label in brute_force(dict(enumerate(texts)), 4, 85).values()]
 
 
+def test_large_regions_of_spread_out_documents_end(spark, monkeypatch):
+    # Made-up texts: each joins passages that many others hold too, and every tenth is a near copy of the one before.
+    rnd = random.Random(6)
+    passages = [" ".join(f"p{i}w{j}" for j in range(12)) for i in range(12)]
+    texts = {}
+    for i in range(200):
+        texts[i] = texts[i - 1] + f" p0w{i % 12}" if i % 10 == 9 else " ".join(rnd.sample(passages, 5))
+    rounds, split = [], jaccard_join._split_regions
+
+    def counted(*args):
+        rounds.append(1)
+        assert len(rounds) <= 2, "regions do not get smaller"
+        return split(*args)
+
+    monkeypatch.setattr(jaccard_join, "_split_regions", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = jaccard_join.link_documents(docs, work_dir(spark, "test-join"), 4, 80, 50, 4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts, 4, 80)
+    assert rounds
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d e"), (3, "a b c d e"), (9, None)]
