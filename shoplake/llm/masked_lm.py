@@ -9,9 +9,9 @@ word's class from its neighbours, then the word within its class by its count in
 the corpus. Frequent words are classes of their own; the others share classes of
 similar frequency. Words are counted by a hash into ``SLOTS`` slots.
 
-The counts cover every document, and every document gives training windows.
-Each task trains the network on its share of the windows, and the results are
-averaged, in several rounds.
+The counts cover every document, and every word of every document is a training
+target once. Each task trains the network on its share of the words, and the
+results are averaged, in several rounds.
 
 NULL and empty texts have no words, a sum of zero and no mean. Every row is
 scored, repeated or not; other columns are ignored.
@@ -36,8 +36,6 @@ WORD_CLASSES, SHARED_CLASSES = 96, 32
 CLASSES = WORD_CLASSES + SHARED_CLASSES
 NEIGHBOURS = (-2, -1, 1, 2)
 HIDDEN = 32
-# One word in so many becomes a training window.
-WINDOW_EVERY = 40
 ROUNDS = 3
 BATCH = 256
 
@@ -103,6 +101,7 @@ class Network:
         ends = np.cumsum(sizes)
         self.near, self.near_bias, self.out, self.out_bias = (
             self.weights[end - size:end].reshape(shape) for end, size, shape in zip(ends, sizes, self.shapes))
+        self.past = [np.full(shape, 1e-3, np.float32) for shape in self.shapes]
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
         return np.tanh(sum(vectors[side] for vectors, side in zip(self.near, around)) + self.near_bias)
@@ -118,7 +117,6 @@ class Network:
 
     def train(self, around: np.ndarray, classes: np.ndarray, rate: float) -> None:
         """One pass of stochastic gradient descent in batches, with steps scaled by past gradients."""
-        past = [np.full(p.shape, 1e-3, np.float32) for p in (self.near, self.near_bias, self.out, self.out_bias)]
         for i in range(0, len(classes), BATCH):
             sides, right = around[:, i:i + BATCH], classes[i:i + BATCH]
             hidden = self._hidden(sides)
@@ -129,26 +127,25 @@ class Network:
             back = (error @ self.out.T) * (1 - hidden * hidden)
             chosen = np.arange(CLASSES + 1)[:, None] == sides[:, None, :]
             slopes = chosen.astype(np.float32) @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)
-            for p, slope, seen in zip((self.near, self.near_bias, self.out, self.out_bias), slopes, past):
+            for p, slope, seen in zip((self.near, self.near_bias, self.out, self.out_bias), slopes, self.past):
                 seen += slope * slope
                 p -= rate * slope / np.sqrt(seen)
 
 
 def write_windows(docs: DataFrame, words: Vocabulary, path: str) -> DataFrame:
-    """Store the training windows of all documents: neighbours and word class, a byte each."""
+    """Store what all training windows are made of: the class of every word, a byte each, and where texts begin."""
     def run(batches):
         for batch in slices(batches):
             slot, rows = _slots(batch.column("text"))
-            classes = words.classes[slot]
-            windows = np.vstack([_contexts(classes, rows), classes])[:, ::WINDOW_EVERY]
-            yield pa.RecordBatch.from_arrays([pa.array([windows.T.astype(np.uint8).tobytes()], pa.binary())], ["windows"])
+            yield pa.RecordBatch.from_arrays([pa.array([words.classes[slot].astype(np.uint8).tobytes()], pa.binary()),
+                                              pa.array([rows.astype(np.int64).tobytes()], pa.binary())], ["classes", "rows"])
 
-    docs.select("text").mapInArrow(run, "windows binary").write.parquet(path)
+    docs.select("text").mapInArrow(run, "classes binary, rows binary").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def train(windows: DataFrame, rounds: int = ROUNDS) -> Network:
-    """Average what all tasks learn from their windows, ``rounds`` times."""
+    """Average what all tasks learn from their windows, ``rounds`` times; each window belongs to one round."""
     network = Network()
     for number in range(rounds):
         start, rate = network.weights, 0.1 / (number + 1)
@@ -156,10 +153,12 @@ def train(windows: DataFrame, rounds: int = ROUNDS) -> Network:
         def learn(batches):
             own, seen = Network(start), 0
             for batch in batches:
-                data = np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint8).reshape(-1, len(NEIGHBOURS) + 1)
-                data = np.random.default_rng(seen).permutation(data).astype(np.int64).T
-                own.train(data[:-1], data[-1], rate)
-                seen += data.shape[1]
+                for classes, rows in zip(batch.column("classes"), batch.column("rows")):
+                    classes = np.frombuffer(classes.as_buffer(), np.uint8).astype(np.int64)
+                    around = _contexts(classes, np.frombuffer(rows.as_buffer(), np.int64))
+                    share = np.random.default_rng(len(classes)).permutation(len(classes))[number::rounds]
+                    own.train(around[:, share], classes[share], rate)
+                    seen += len(share)
             group = int(math.sqrt(TaskContext.get().partitionId()))
             yield pa.RecordBatch.from_arrays([pa.array([group]), pa.array([seen]), pa.array([(own.weights * seen).tobytes()], pa.binary())],
                                              ["part", "seen", "weights"])

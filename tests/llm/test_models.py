@@ -57,6 +57,14 @@ def test_fluent_text_scores_higher_than_shuffled(spark):
     assert np.mean([got[2 * i].mean_log_likelihood for i in range(50)]) > -np.log(len(WORDS)) + 1
 
 
+def test_language_model_learns_from_every_word(spark):
+    # Made-up texts of 40 words: one opening word, then three words in turn.
+    text = " ".join(["once"] + ["ka", "lo", "mi"] * 13)
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    got = masked_lm.score_corpus(docs, work_dir(spark, "test-windows")).agg(F.min("mean_log_likelihood")).head()[0]
+    assert got > -1
+
+
 def test_language_model_on_odd_rows(spark):
     schema = "doc_id long, text string, windows string"
     rows = [(1, None, "a"), (2, " \n", "a"), (None, "a b", "a"), (3, "a", None), (3, "a", None)]
