@@ -2,32 +2,38 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
 stage before it kept. ``sf_dir`` is the folder of the text tables.
+
+NULL texts count as empty. Stages tell rows apart by id and text, not by id alone, so
+a repeated id never takes another text along. All but the last return whole rows, with
+any further columns, whatever their names. An empty table stays empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.llm import exact_dedup, jaccard_join, jobs, toxicity
+from shoplake.llm.columns import unused_name
 from shoplake.session import work_dir
 from shoplake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not. Rows without a text stay."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    score = unused_name(docs.columns, "toxicity")
+    return toxicity.score(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text: that with the smallest id."""
     return exact_dedup.unique_documents(docs, work_dir(spark, "text-index"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    linked = jaccard_join.link_documents(docs, work_dir(spark, "near-copies"))
-    return docs.join(linked.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return jaccard_join.unique_documents(docs, work_dir(spark, "near-copies"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
