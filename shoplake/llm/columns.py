@@ -15,6 +15,14 @@ IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 SLICE_BYTES = 4 << 20
 
 
+def unused_name(columns: Iterable[str], name: str) -> str:
+    """``name``, made longer until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the ``len + 1`` offsets of its rows; NULL is empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.columns import unused_name
+
 # The directory has at most 2^16 slots, so it is small enough to broadcast.
 MAX_DEPTH = 16
 CAPACITY = 1_000_000
@@ -82,11 +84,13 @@ def decisions(docs: DataFrame, index: DataFrame, hashed=F.xxhash64) -> DataFrame
 
 def unique_documents(docs: DataFrame, path: str) -> DataFrame:
     """One whole row of ``docs`` per distinct text, with the index written under ``path``."""
+    id_key, text_key = (unused_name(docs.columns, name) for name in ("id_key", "text_key"))
+
     def identity(doc_id: str) -> Column:
-        return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("_id")
+        return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias(id_key)
 
-    staying = write_index(docs, path).select(identity("keep_id"), F.col("text_sha256").alias("_sha256"))
+    staying = write_index(docs, path).select(identity("keep_id"), F.col("text_sha256").alias(text_key))
     # Copies differ in their ids, so this key is never hot.
-    keyed = docs.select("*", identity("doc_id"), F.sha2(normalised(), 256).alias("_sha256"))
-    return (keyed.join(staying, ["_id", "_sha256"], "left_semi").dropDuplicates(["_id", "_sha256"])
+    keyed = docs.select("*", identity("doc_id"), F.sha2(normalised(), 256).alias(text_key))
+    return (keyed.join(staying, [id_key, text_key], "left_semi").dropDuplicates([id_key, text_key])
             .select(*docs.columns))

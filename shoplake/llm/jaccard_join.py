@@ -24,7 +24,7 @@ blocks is one task's work.
 
 NULL and empty texts have no shingles and link to nothing. Documents with equal
 sets of shingles count as one until the end. A NULL ``doc_id`` is in no
-component. Rows that share an id are one document.
+component. Of rows that share an id, each text is compared on its own.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ def shared_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def document_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``doc_id, set_id, shingles``: the shingles of all ``wanted`` documents and a digest of them.
+    """``doc_id, text_hash, set_id, shingles``: the shingles of all ``wanted`` documents and a digest of them.
 
     Texts are not shuffled to find them. Each task looks its ids up in a bitmap of
     hashed ids, of 16 MB at most; a few other documents may pass, which does no harm.
@@ -142,12 +142,12 @@ def document_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             for part in slices([batch]):
                 sets = shingle_sets(part.column("text"), words)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"),
+                    part.column("doc_id"), part.column("text_hash"),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([s.view(np.int64) for s in sets], _LONGS)], ["doc_id", "set_id", "shingles"])
+                    pa.array([s.view(np.int64) for s in sets], _LONGS)], ["doc_id", "text_hash", "set_id", "shingles"])
 
-    return docs.where("doc_id IS NOT NULL").select("doc_id", "text", slot.alias("slot")).mapInArrow(
-        run, "doc_id long, set_id binary, shingles array<long>").where(F.size("shingles") > 0)
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), slot.alias("slot")).mapInArrow(
+        run, "doc_id long, text_hash long, set_id binary, shingles array<long>").where(F.size("shingles") > 0)
 
 
 def candidate_regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -260,13 +260,8 @@ def _split_regions(rows: DataFrame, percent: int, pivots: int, region_documents:
     return links, smaller.checkpoint(), _pair_blocks(rows, spread, region_documents)
 
 
-def link_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80,
-                   region_documents: int = REGION_DOCUMENTS, pivots: int = PIVOTS) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
-
-    ``component_id`` is the smallest id that links lead to. ``work`` is a new
-    folder on shared storage for intermediate tables.
-    """
+def _link_texts(docs: DataFrame, work: str, words: int, percent: int, region_documents: int, pivots: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id, n_shingles``, and of texts that may link ``doc_id, text_hash`` with the ``first`` text of their component."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -276,8 +271,11 @@ def link_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80
 
     counts = stored(shared_documents(docs, words, percent), "counts")
     sets = stored(document_sets(docs, counts.where("shared AND doc_id IS NOT NULL"), words), "sets")
-    distinct = stored(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")), "distinct")
-    rows = stored(distinct.select("doc_id", "shingles").join(candidate_regions(distinct, percent), "doc_id"), "regions")
+    # Sets get numbers of their own to be joined by, as an id may stand for several texts.
+    distinct = stored(sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("shingles").alias("shingles"))
+                      .withColumn("number", F.monotonically_increasing_id()), "distinct")
+    numbered = distinct.select(F.col("number").alias("doc_id"), "shingles")
+    rows = stored(numbered.join(candidate_regions(numbered, percent), "doc_id"), "regions")
 
     links, pairs = [], []
     while True:
@@ -292,9 +290,34 @@ def link_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80
         more.write.mode("append").parquet(f"{work}/links")
     found = components(spark.read.parquet(f"{work}/links"))
 
-    of_set = distinct.select("set_id", F.col("doc_id").alias("node")).join(found, "node", "left").select(
-        "set_id", F.coalesce("component", "node").alias("component"))
-    of_document = (sets.select("doc_id", "set_id").join(stored(of_set, "components"), "set_id")
-                   .groupBy("doc_id").agg(F.min("component").alias("component")))
-    return counts.join(stored(of_document, "documents"), "doc_id", "left").select(
+    of_set = stored(distinct.select("set_id", "first", F.col("number").alias("node")).join(found, "node", "left").select(
+        "set_id", "first", F.coalesce("component", "node").alias("component")), "components")
+    firsts = of_set.groupBy("component").agg(F.min("first").alias("first"))
+    of_set = of_set.select("set_id", "component").join(firsts, "component").select("set_id", "first")
+    return counts.select("doc_id", "n_shingles"), stored(
+        sets.select("doc_id", "text_hash", "set_id").join(of_set, "set_id").select("doc_id", "text_hash", "first"), "texts")
+
+
+def link_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80,
+                   region_documents: int = REGION_DOCUMENTS, pivots: int = PIVOTS) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    ``component_id`` is the smallest id that links lead to, from any text with this
+    id. ``work`` is a new folder on shared storage for intermediate tables.
+    """
+    counts, texts = _link_texts(docs, work, words, percent, region_documents, pivots)
+    of_document = texts.groupBy("doc_id").agg(F.min("first.doc_id").alias("component"))
+    return counts.join(of_document, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def unique_documents(docs: DataFrame, work: str, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one text of each component: that of the smallest id.
+
+    Rows are told apart by id and text, so a near copy takes no other text with the
+    same id along. Rows without an id stay. ``work`` is as for :func:`link_documents`.
+    """
+    _, texts = _link_texts(docs, work, words, percent, REGION_DOCUMENTS, PIVOTS)
+    copies = texts.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_hash") != F.col("first.text_hash")))
+    same = (docs["doc_id"].cast("long") == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, same, "left_anti")

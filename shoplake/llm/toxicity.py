@@ -132,8 +132,8 @@ def train(docs: DataFrame, labels: DataFrame, toxic: int = TOXIC_DOCUMENTS,
     return fit(rows.column("is_toxic").to_numpy(), sets, prior)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a ``toxicity`` between 0 and 1."""
+def score(docs: DataFrame, model: Model, into: str = "toxicity") -> DataFrame:
+    """``docs`` with their toxicity, between 0 and 1, in the column ``into``, in place of one that has this name."""
     def run(batches):
         for batch in slices(batches):
             found, row = _features(batch.column("text"))
@@ -144,8 +144,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             total = model.bias + np.bincount(pairs // max(1, len(model.features)),
                                              model.weights[pairs % max(1, len(model.features))], len(batch))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))],
-                                             [*batch.schema.names, "toxicity"])
+                                             [*batch.schema.names, into])
 
-    docs = docs.drop("toxicity")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{columns}, toxicity double")
+    return docs.mapInArrow(run, f"{columns}, `{into}` double")
