@@ -146,5 +146,6 @@ def score(docs: DataFrame, model: Model, into: str = "toxicity") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))],
                                              [*batch.schema.names, into])
 
+    docs = docs.drop(into)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.mapInArrow(run, f"{columns}, `{into}` double")
