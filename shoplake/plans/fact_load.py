@@ -1,6 +1,7 @@
 """Loading the product-popularity fact table.
 
-The fact table is append-only: rows are never updated or deleted. A load
+The fact table is append-only: daily loads never update or delete rows. Only
+:func:`reload_month` replaces rows, a whole month at once. A load
 appends only the candidate rows whose (product, customer, time) key is not
 yet in the table, so a rerun over the same inputs adds nothing except rows
 with a null customer (plain equality never matches a null) unless the
@@ -9,9 +10,12 @@ null-safe key test is chosen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.operators.facts import new_fact_rows, new_popularity_rows
+from shoplake.operators.facts import new_fact_rows, new_popularity_rows, product_popularity
 from shoplake.operators.quality import failed_checks
 from shoplake.schemas import FACT
 from shoplake.sources import storage
@@ -55,6 +59,25 @@ def load_popularity(spark: SparkSession, path: str, events: DataFrame, reviews:
     return storage.append_table(spark, rows, path)
 
 
+def reload_month(spark: SparkSession, path: str, month: dt.date, events: DataFrame, reviews: DataFrame,
+                 products: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Compute the fact rows of a UTC month anew and put them in the place of the stored ones; return them.
+
+    For late reviews, orders or corrections: daily loads leave loaded rows as they are.
+    Only the month's events are read and joined. Other months keep their rows as first
+    loaded, and a second run changes nothing.
+    """
+    low = dt.datetime(month.year, month.month, 1)
+    high = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
+    of_month = events.where((F.col("event_timestamp") >= _utc(low)) & (F.col("event_timestamp") < _utc(high)))
+    rows = product_popularity(of_month, reviews, products, orders, customers)
+    return storage.replace_range(spark, rows, path, "timestamp", low, high)
+
+
+def _utc(time: dt.datetime):
+    return F.to_timestamp(F.lit(f"{time:%Y-%m-%d %H:%M:%S}Z"), "yyyy-MM-dd HH:mm:ssX")
+
+
 def append_query(spark: SparkSession, path: str, query: str) -> DataFrame:
     """Append the result of a SQL query to the table at ``path`` and return the new rows.
 

@@ -15,11 +15,13 @@ registered under their own names; the test suite runs them in DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import facts, quality
-from shoplake.plans.fact_load import append_query, append_rows, create_fact_table, load_audited, load_popularity, read_fact
+from shoplake.plans.fact_load import append_query, append_rows, create_fact_table, load_audited, load_popularity, read_fact, reload_month
 from shoplake.session import work_dir
 from shoplake.sources.tables import ShopTables, shop_tables
 
@@ -153,6 +155,26 @@ def append_fact_rows_job(spark: SparkSession, root: str,
     return read_fact(spark, path)
 
 
+def _fact_seen_before(spark: SparkSession, t: ShopTables, cutoff: str) -> str:
+    """A fact table built from the events, reviews and orders stamped before ``cutoff``, undated ones included."""
+    def seen(table: DataFrame, time: str) -> DataFrame:
+        return table.where(F.col(time).isNull() | (F.col(time) < _ts(cutoff)))
+
+    path = _new_fact_table(spark)
+    load_popularity(spark, path, seen(t.events, "event_timestamp"), seen(t.reviews, "review_timestamp"),
+                    t.products, seen(t.orders, "order_date"), t.customers)
+    return path
+
+
+def reload_fact_month_job(spark: SparkSession, root: str, month: dt.date = dt.date(2024, 3, 1),
+                          cutoff: str = EARLIER_RUNS_CUTOFF) -> DataFrame:
+    """The fact table that earlier runs built, after one of its months was computed anew from all data."""
+    t = shop_tables(spark, root)
+    path = _fact_seen_before(spark, t, cutoff)
+    reload_month(spark, path, month, t.events, t.reviews, t.products, t.orders, t.customers)
+    return read_fact(spark, path)
+
+
 def audited_fact_load_job(spark: SparkSession, root: str, cutoff: str = EARLIER_RUNS_CUTOFF,
                           as_of: str = HISTORY_CLOSE) -> DataFrame:
     """The rows one audited load takes after earlier runs, each with the check that kept it out, if any."""
@@ -208,14 +230,7 @@ def fact_rebuild_drift_job(spark: SparkSession, root: str,
     cutoff (undated ones included); the incremental load then adds all data.
     """
     t = shop_tables(spark, root)
-    ts = _ts(cutoff)
-
-    def seen(df: DataFrame, column: str) -> DataFrame:
-        return df.where(F.col(column).isNull() | (F.col(column) < ts))
-
-    path = _new_fact_table(spark)
-    load_popularity(spark, path, seen(t.events, "event_timestamp"), seen(t.reviews, "review_timestamp"),
-                    t.products, seen(t.orders, "order_date"), t.customers)
+    path = _fact_seen_before(spark, t, cutoff)
     load(spark, path, t)
     incremental = read_fact(spark, path).distinct()
     rebuild = popularity(t)
@@ -536,6 +551,13 @@ _SEEN_REVIEWS = (f"(SELECT * FROM product_reviews WHERE review_timestamp IS NULL
 _SEEN_ORDERS = (f"(SELECT * FROM shop_orders WHERE order_date IS NULL "
                 f"OR order_date < TIMESTAMP '{EARLIER_RUNS_CUTOFF}')")
 
+_MARCH = "timestamp >= TIMESTAMP '2024-03-01' AND timestamp < TIMESTAMP '2024-04-01'"
+
+RELOAD_FACT_MONTH_SQL = f"""
+SELECT * FROM ({popularity_sql(_SEEN_EVENTS, _SEEN_REVIEWS, _SEEN_ORDERS)}) WHERE NOT ({_MARCH})
+UNION ALL SELECT * FROM ({PRODUCT_POPULARITY_SQL}) WHERE {_MARCH}
+"""
+
 FACT_REBUILD_DRIFT_SQL = f"""
 WITH s AS ({popularity_sql(_SEEN_EVENTS, _SEEN_REVIEWS, _SEEN_ORDERS)}),
 r AS ({popularity_sql()}),

@@ -6,6 +6,9 @@ Two kinds of table live under a folder:
   ``load_id=<seq>-<uuid>`` subfolder. Readers open only loads that carry
   Spark's ``_SUCCESS`` marker, so an interrupted append leaves nothing they
   see, even if it stopped while committing; a rerun simply writes a new load.
+  A load may also take the place of a time range of the loads before it. Its
+  folder's name carries the range, so both become visible at once; the files
+  of earlier loads stay as they are, and readers skip their rows in the range.
 - **Replaced** (staged tables): each replacement writes a complete new
   ``v-<seq>-<uuid>`` version folder; the current version is the newest one
   carrying Spark's ``_SUCCESS`` marker. A failed write never becomes current,
@@ -19,9 +22,11 @@ the same on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,12 +116,51 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 # --- append-only tables --------------------------------------------------
 
+_REPLACES = "-replaces-"
+_INSTANT = "%Y%m%dT%H%M%S%f"
+
+
+def _outside(column: str, low: str, high: str):
+    """Rows whose time is not in ``[low, high)``; a NULL time is outside."""
+    times = [F.to_timestamp(F.lit(t + "Z"), "yyyyMMdd'T'HHmmssSSSSSSX") for t in (low, high)]
+    return F.coalesce((F.col(column) < times[0]) | (F.col(column) >= times[1]), F.lit(True))
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """All committed loads of an append-only table."""
+    """All committed loads of an append-only table, without the rows that later loads replaced."""
+    schema = table_schema(spark, path)
+    loads = [d for d in list_dirs(spark, path) if d.startswith(f"{LOAD_COLUMN}=") and exists(spark, f"{path}/{d}/_SUCCESS")]
+    # Loads between two replacements are read together.
+    parts, names, replaced = [], [], []
+
+    def add_part():
+        if names:
+            rows = spark.read.schema(schema).parquet(*[f"{path}/{d}" for d in names])
+            for bounds in dict.fromkeys(replaced):
+                rows = rows.where(_outside(*bounds))
+            parts.append(rows)
+            names.clear()
+
+    for name in reversed(loads):
+        names.append(name)
+        if _REPLACES in name:
+            add_part()
+            column, low, high = name.split(_REPLACES)[1].rsplit("-", 2)
+            replaced.append((column, low, high))
+    add_part()
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
+def replace_range(spark: SparkSession, df: DataFrame, path: str, column: str, low: dt.datetime, high: dt.datetime) -> DataFrame:
+    """Put ``df`` in the place of all rows whose UTC time ``column`` lies in ``[low, high)``; return it as stored.
+
+    Readers see the old or the new rows of the range, never both or neither. No
+    stored file is rewritten. ``df`` may read the table itself.
+    """
     schema = table_schema(spark, path)
-    loads = [f"{path}/{d}" for d in list_dirs(spark, path)
-             if d.startswith(f"{LOAD_COLUMN}=") and exists(spark, f"{path}/{d}/_SUCCESS")]
-    return spark.read.schema(schema).parquet(*loads) if loads else spark.createDataFrame([], schema)
+    name = _sequence_name(LOAD_COLUMN + "=") + _REPLACES + "-".join([column, low.strftime(_INSTANT), high.strftime(_INSTANT)])
+    _conform(df, schema).write.mode("errorifexists").parquet(f"{path}/{name}")
+    return spark.read.schema(schema).parquet(f"{path}/{name}")
 
 
 def append_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
