@@ -115,6 +115,12 @@ def landing_status(d: DataFrame, expected_headers: Mapping[str, str] | None = No
         .otherwise(F.lit("repeat"))).drop("expected_header", "matches"))
 
 
+def staging_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per delivery with the ``status`` that it gets when all land with the declared headers."""
+    d = deliveries(lines).drop("expected_header", "status").withColumn("landed", F.lit(False))
+    return landing_status(d, staging_headers()).drop("landed")
+
+
 def header_mismatches(lines: DataFrame) -> DataFrame:
     """Deliveries whose header differs from that of their entity's first delivery."""
     d = deliveries(lines)
@@ -122,20 +128,22 @@ def header_mismatches(lines: DataFrame) -> DataFrame:
             .select("entity", "batch_id", "landed_at", "header"))
 
 
-def accepted_lines(lines: DataFrame, expected_headers: Mapping[str, str] | None = None) -> DataFrame:
-    """All lines of accepted deliveries (header and blank lines included)."""
-    accepted = (deliveries(lines, expected_headers).where(F.col("status") == "accepted")
-                .select(*DELIVERY))
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """All lines of the batches that staging takes (header and blank lines included).
+
+    A rejected batch that is resent with the right header counts like any other.
+    """
+    accepted = staging_deliveries(lines).where(F.col("status") == "accepted").select(*DELIVERY)
     return lines.join(accepted, DELIVERY, "left_semi")
 
 
-def kept_lines(lines: DataFrame, expected_headers: Mapping[str, str] | None = None) -> DataFrame:
+def kept_lines(lines: DataFrame) -> DataFrame:
     """Data lines of accepted deliveries that staging keeps, split into fields.
 
     Lines with more fields than the entity's width are left out; shorter
     lines are kept and read as NULL-padded.
     """
-    parsed = parsed_lines(accepted_lines(lines, expected_headers))
+    parsed = parsed_lines(accepted_lines(lines))
     return parsed.where(F.col("field_count") <= entity_width(F.col("entity")))
 
 

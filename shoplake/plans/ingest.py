@@ -21,7 +21,7 @@ from shoplake.sources.tables import landed_lines
 def positioned_kept_lines(lines: DataFrame) -> DataFrame:
     """Kept data lines of accepted batches (declared headers), with their
     1-based arrival ``position`` per entity in (landing time, line) order."""
-    kept = landing.kept_lines(lines, landing.staging_headers())
+    kept = landing.kept_lines(lines)
     return sequence.with_sequence(kept, ["entity"], ["landed_at", "line_id"],
                                   sequence.arrival_buckets(), out="position")
 
@@ -80,7 +80,7 @@ def repair_keys_job(spark: SparkSession, root: str) -> DataFrame:
 def conform_types_job(spark: SparkSession, root: str, entity_name: str = "orders") -> DataFrame:
     """Kept landed lines of one entity converted to its declared types."""
     e = entity(entity_name)
-    kept = landing.kept_lines(landed_lines(spark, root), landing.staging_headers())
+    kept = landing.kept_lines(landed_lines(spark, root))
     kept = kept.where(F.col("entity") == e.name)
     return cleaning.conform(kept, e, keep=["line_id"]).drop("failed_column")
 
@@ -129,7 +129,7 @@ def quarantine_reasons(parsed: DataFrame, renumbered: Column) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Data lines of accepted batches (declared headers) that staging cannot load."""
-    parsed = landing.parsed_lines(landing.accepted_lines(lines, landing.staging_headers()))
+    parsed = landing.parsed_lines(landing.accepted_lines(lines))
     kept = parsed.where(F.col("field_count") <= landing.entity_width(F.col("entity")))
     # At most one row per entity.
     repeats = (cleaning.repeated_key_groups(kept.withColumn("_key", cleaning.first_field_key()), ["entity"], "_key")
@@ -144,13 +144,13 @@ def staging_load_report(lines: DataFrame) -> DataFrame:
     kept, quarantined lines by first reason, and whether keys repeat (so
     staging would renumber them).
     """
-    d = landing.deliveries(lines, landing.staging_headers())
+    d = landing.staging_deliveries(lines)
     per_delivery = d.groupBy("entity").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(F.col("status") == "accepted").alias("accepted"),
         F.count_if(F.col("status") == "repeat").alias("repeats"),
         F.count_if(F.col("status") == "header_mismatch").alias("header_mismatches"))
-    parsed = landing.parsed_lines(landing.accepted_lines(lines, landing.staging_headers()))
+    parsed = landing.parsed_lines(landing.accepted_lines(lines))
     reasons = quarantine(lines).groupBy("entity").agg(
         F.count_if(F.col("reason") == "too_many_fields").alias("too_many_fields"),
         F.count_if(F.col("reason") == "null_key").alias("null_key"),
@@ -180,7 +180,7 @@ def quarantine_trend(lines: DataFrame) -> DataFrame:
     """
     reasons = ["too_many_fields", "null_key", "bad_value"]
     batch = ["entity", "batch_id"]
-    accepted = landing.deliveries(lines, landing.staging_headers()).where("status = 'accepted'")
+    accepted = landing.staging_deliveries(lines).where("status = 'accepted'")
     bad = quarantine(lines).groupBy(*batch).agg(*[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
     per_day = (accepted.select(*batch, F.to_date("landed_at").alias("landed_day"), "data_lines")
                .join(bad, batch, "left").groupBy("entity", "landed_day")
@@ -218,9 +218,14 @@ FROM (SELECT entity, batch_id, landed_at, min(line_id) AS first_line_id,
       FROM landed_csv_lines GROUP BY entity, batch_id, landed_at)
 """
 
+# Of the deliveries with the declared header, the first one takes the batch id.
+_STAGING_DELIVERIES = f"""
+SELECT *, header_ok AND row_number() OVER (PARTITION BY entity, batch_id, header_ok ORDER BY landed_at, first_line_id) = 1 AS accepted
+FROM (SELECT *, coalesce(header = CASE entity {_HEADERS} END, false) AS header_ok FROM ({DELIVERIES_SQL}))
+"""
+
 _ACCEPTED = f"""
-SELECT l.* FROM landed_csv_lines l JOIN ({DELIVERIES_SQL}) d USING (entity, batch_id, landed_at)
-WHERE NOT d.repeat AND d.header = CASE l.entity {_HEADERS} END
+SELECT l.* FROM landed_csv_lines l JOIN ({_STAGING_DELIVERIES}) d USING (entity, batch_id, landed_at) WHERE d.accepted
 """
 
 _PARSED = f"""
@@ -333,12 +338,10 @@ WHERE reason IS NOT NULL
 """
 
 STAGING_LOAD_REPORT_SQL = f"""
-WITH d AS (SELECT *, header = CASE entity {_HEADERS} END AS header_ok FROM ({DELIVERIES_SQL})),
-dl AS (SELECT entity, count(*) AS deliveries,
-              count(*) FILTER (WHERE NOT repeat AND header_ok) AS accepted,
-              count(*) FILTER (WHERE repeat) AS repeats,
-              count(*) FILTER (WHERE NOT repeat AND NOT header_ok) AS header_mismatches
-       FROM d GROUP BY entity),
+WITH dl AS (SELECT entity, count(*) AS deliveries, count(*) FILTER (WHERE accepted) AS accepted,
+                   count(*) FILTER (WHERE header_ok AND NOT accepted) AS repeats,
+                   count(*) FILTER (WHERE NOT header_ok) AS header_mismatches
+            FROM ({_STAGING_DELIVERIES}) GROUP BY entity),
 k AS (SELECT entity, count(*) AS kept_lines FROM ({_KEPT}) GROUP BY entity),
 q AS (SELECT entity, count(*) FILTER (WHERE reason = 'too_many_fields') AS too_many_fields,
              count(*) FILTER (WHERE reason = 'null_key') AS null_key,

@@ -11,6 +11,7 @@ from compare import assert_same_rows, data_dir
 from landed import landed
 from shoplake.operators import cleaning, landing, sequence
 from shoplake.plans import ingest, runs
+from shoplake.plans.staging import read_staged, stage
 from shoplake.session import work_dir
 from shoplake.sources import landing as zone
 
@@ -168,3 +169,13 @@ def test_malformed_lines_are_stored_beside_the_kept_ones(spark, tmp_path):
     kept, rejected = ingest.split_malformed(lines, f"{tmp_path}/parsed")
     assert sorted(r.line for r in kept.collect()) == ["1,a", "2,b"]
     assert [(r.line_id, r.field_count, r.width) for r in rejected.collect()] == [(3, 8, 7)]
+
+
+def test_a_resent_batch_counts_alike_in_staging_and_quarantine(spark):
+    """Made-up batch: rejected for its header, then resent with the right one and a bad line."""
+    lines = landed(spark, [("customers", 1, 0, ["old header", "1,a,,,,,,"]), ("customers", 1, 1, [H, "1,a,,,,,,", "2,b,,,,,,soon"])])
+    root = work_dir(spark, "test-resent")
+    zone.land(spark, lines, root, {"customers": H})
+    stage(spark, root, f"{root}/warehouse", "customers")
+    assert [r.customer_id for r in read_staged(spark, f"{root}/warehouse", "customers").collect()] == [1]
+    assert [(r.line_id, r.reason) for r in ingest.quarantine(lines).collect()] == [(5, "bad_value")]

@@ -6,10 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from landed import landed
 from compare import assert_same_rows, data_dir, normalise
 from shoplake.plans import fact_load, facts
-from shoplake.schemas import FACT
+from shoplake.plans.staging import read_staged, stage
+from shoplake.schemas import ENTITIES, FACT
 from shoplake.session import work_dir
+from shoplake.sources import landing as zone
 from shoplake.sources import storage
 from shoplake.sources.tables import shop_tables
 
@@ -57,3 +60,37 @@ def test_reloaded_month_equals_result_sql_and_stays_so(spark):
         fact_load.reload_month(spark, path, dt.date(2023, 12, 1), *tables)
         states.append(normalise(map(tuple, fact_load.read_fact(spark, path).collect())))
     assert states[0] == states[1] and before == fact_load.read_fact(spark, path).where(F.col("timestamp") >= "2025-01-01").count()
+
+
+def test_corrected_batches_keep_their_place(spark):
+    root = work_dir(spark, "test-revise")
+    header, headers = ENTITIES["customers"].header, {"customers": ENTITIES["customers"].header}
+    row = lambda key, name, time="": f"{key},{name},,,,,,{time}"
+    # Made-up batches: the first has a bad value, the second another header, the third is fine and the fourth a repeat of it.
+    sent = [("customers", 1, 0, [header, row(7, "a", "soon"), row(8, "b")]), ("customers", 2, 1, ["x", row(7, "c")]),
+            ("customers", 3, 2, [header, row(9, "d")]), ("customers", 3, 3, [header, row(9, "d")])]
+    zone.land(spark, landed(spark, sent), root, headers)
+    run = lambda: stage(spark, root, f"{root}/warehouse", "customers")
+    names = lambda: {r.first_name: r.customer_id for r in read_staged(spark, f"{root}/warehouse", "customers").collect()}
+    run()
+    assert names() == {"b": 8, "d": 9}
+    fixed = [("customers", 1, 0, [header, row(7, "a", ""), row(8, "b")]), ("customers", 2, 1, [header, row(7, "c")]),
+             ("customers", 3, 2, ["wrong again", row(9, "e")]), ("customers", 9, 9, [header, row(1, "never landed")])]
+    log = zone.revise(spark, landed(spark, fixed), root, headers).collect()
+    assert sorted((r.batch_id, r.status, r.revision) for r in log) == [(1, "accepted", 1), (2, "accepted", 1), (3, "header_mismatch", 1)]
+    run()
+    # Key 7 repeats now, so all rows are numbered in their order of arrival.
+    assert names() == {"a": 1, "b": 2, "c": 3, "d": 4}
+    assert zone.revise(spark, landed(spark, fixed), root, headers).count() == 0 and zone.land(spark, landed(spark, sent), root, headers).count() == 0
+    run()
+    assert names() == {"a": 1, "b": 2, "c": 3, "d": 4}
+    # Corrected once more, and then a repeat that takes the batch over.
+    zone.revise(spark, landed(spark, [("customers", 1, 0, [header, row(5, "z")])]), root, headers)
+    zone.revise(spark, landed(spark, [("customers", 3, 3, [header, row(6, "y")])]), root, headers)
+    run()
+    assert names() == {"z": 5, "c": 7, "y": 6}
+    assert zone.withdraw(spark, root, "customers", 1, "test") == 1
+    run()
+    assert names() == {"c": 7, "y": 6}
+    # Every line that was ever accepted is still stored.
+    assert spark.read.parquet(f"{root}/lines").count() == 8

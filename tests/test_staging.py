@@ -84,9 +84,7 @@ def test_a_withdrawn_batch_is_replaced_by_the_corrected_one(spark):
         spark, landed(spark, [("customers", batch, hour, [header, row])], line), f"{root}/landing", HEADERS)
     run = lambda: stage(spark, f"{root}/landing", f"{root}/warehouse", "customers")
     send(1, 0, 1, "1,a,,,,,,not a time")
-    with pytest.raises(StagingError):
-        run()
-    assert staged_keys(spark, root) == []
+    assert run()["rows_loaded"] == 0 and staged_keys(spark, root) == []
     send(2, 1, 10, "2,b,,,,,,")
     assert run()["rows_loaded"] == 1
     assert zone.withdraw(spark, f"{root}/landing", "customers", 1, "bad times") == 1
@@ -179,13 +177,30 @@ def test_pipeline_gate_fails_on_null_customer_then_on_duplicates(spark):
     assert gate_report(spark, root).count() == 10
 
 
-def test_pipeline_stops_before_fact_load_when_staging_fails(spark):
-    root = work_dir(spark, "test-pipeline-stop")
+def test_pipeline_goes_on_without_lines_that_cannot_be_loaded(spark):
+    root = work_dir(spark, "test-pipeline-bad")
     deliveries = clean_deliveries()
     deliveries[2] = ("orders", 1, 0, [HEADERS["orders"], "1,1,10,not a date,delivered,19.5"])
-    with pytest.raises(StagingFailedError):
-        run_pipeline(spark, landed(spark, deliveries), root, AS_OF)
+    run_pipeline(spark, landed(spark, deliveries), root, AS_OF)
+    assert quarantined(spark, root, "orders") == [(8, "bad_value", "order_date")]
+    assert {r.was_ordered for r in read_fact(spark, fact_path(root)).collect()} == {"no"}
+
+
+def test_pipeline_stops_before_fact_load_when_staging_fails(spark, monkeypatch):
+    root = work_dir(spark, "test-pipeline-stop")
+    replace = storage.replace_table
+
+    def full_disk(session, rows, path):
+        if path.endswith("shop_orders"):
+            raise OSError("disk full")
+        return replace(session, rows, path)
+
+    monkeypatch.setattr(storage, "replace_table", full_disk)
+    with pytest.raises(StagingFailedError, match="orders"):
+        run_pipeline(spark, landed(spark, clean_deliveries()), root, AS_OF)
     assert not storage.table_exists(spark, fact_path(root))
+    failed = staging_reports(spark, f"{root}/warehouse").where("status = 'failed'").collect()
+    assert [(r.entity, r.message) for r in failed] == [("orders", "OSError: disk full")]
 
 
 def test_reset_tables_empties_only_the_named_ones(spark):
