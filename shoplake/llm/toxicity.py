@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.columns import slices
 from shoplake.llm.shingles import word_hashes
+from shoplake.session import checkpoint_root
 
 # Bounds of the training sample and of the model.
 TOXIC_DOCUMENTS = 3000
@@ -82,54 +83,69 @@ def training_sample(docs: DataFrame, labels: DataFrame, toxic: int, unlabelled:
     return texts.mapInArrow(run, "is_toxic boolean, features array<long>"), known or 0.0
 
 
-def fit(is_toxic: np.ndarray, sets: list[np.ndarray], prior: float, features: int = FEATURES,
-        steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> Model:
-    """Train on the distinct features of each text; ``prior`` is the share of toxic texts overall."""
-    n_toxic, n_other = int(is_toxic.sum()), int((~is_toxic).sum())
-    if not n_toxic or not n_other:
-        return Model(np.empty(0, np.uint64), np.empty(0), -10.0)
-    # A feature of fewer toxic texts can't be clear, so leave it out from the start.
-    values, counts = np.unique(np.concatenate([s for s, t in zip(sets, is_toxic) if t]), return_counts=True)
-    likely = values[counts > CLEAR]
-    sets = [s[np.isin(s, likely, assume_unique=True)] for s in sets]
-    values = np.concatenate(sets)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    known, column = np.unique(values, return_inverse=True)
-    toxic = np.bincount(column[is_toxic[row]], minlength=len(known)) / n_toxic
-    other = np.bincount(column[~is_toxic[row]], minlength=len(known)) / n_other
-    # Keep what tells the two groups apart: differences of many standard errors,
-    # with one toxic text more or less counted as an error too.
-    both = (toxic * n_toxic + other * n_other) / (n_toxic + n_other)
-    clear = (toxic - other) / np.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_other) + 1 / n_toxic**2)
-    best = np.argsort(-clear, kind="stable")[:features]
-    best = np.sort(best[clear[best] > CLEAR])
-    place = np.full(len(known), -1)
-    place[best] = np.arange(len(best))
-    keep = place[column] >= 0
-    row, column = row[keep], place[column[keep]]
+def telling_features(features: np.ndarray, toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int,
+                     limit: int = FEATURES) -> np.ndarray:
+    """Features that tell toxic texts from others, sorted, given in how many texts of each group they occur.
 
+    Kept are differences of many standard errors, with one toxic text more or less
+    counted as an error too.
+    """
+    both = (toxic + other) / (n_toxic + n_other)
+    clear = (toxic / n_toxic - other / n_other) / np.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_other) + 1 / n_toxic**2)
+    order = np.lexsort((features, -clear))[:limit]
+    return np.sort(features[order[clear[order] > CLEAR]])
+
+
+def fit(is_toxic: np.ndarray, row: np.ndarray, column: np.ndarray, known: np.ndarray, prior: float,
+        steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> Model:
+    """Train on texts that hold the ``known`` features ``column`` in the texts ``row``; ``prior`` is the share of toxic texts overall."""
+    n_toxic, n_other, texts = int(is_toxic.sum()), int((~is_toxic).sum()), len(is_toxic)
     share = np.where(is_toxic, 1 / n_toxic, 0), np.where(is_toxic, 0, 1 / n_other)
-    w = np.zeros(len(best) + 1)
+    w = np.zeros(len(known) + 1)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[column], len(sets)) + w[-1], -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[column], texts) + w[-1], -30, 30)))
         # Sigmoid loss: p for a clean text and 1 - p for a toxic one, so no text counts without bound.
         clean = share[1] - prior * share[0]
         slope = (clean - prior * share[0] if clean @ p >= 0 else -clean) * p * (1 - p)
-        g = np.append(np.bincount(column, slope[row], len(best)), slope.sum()) + decay * np.append(w[:-1], 0)
+        g = np.append(np.bincount(column, slope[row], len(known)), slope.sum()) + decay * np.append(w[:-1], 0)
         mean = 0.9 * mean + 0.1 * g
         square = 0.999 * square + 0.001 * g * g
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Model(known[best], w[:-1], float(w[-1]))
+    return Model(known, w[:-1], float(w[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, toxic: int = TOXIC_DOCUMENTS,
           unlabelled: int = UNLABELLED_DOCUMENTS) -> Model:
-    """Train on documents outside the held-out fold. Without a toxic label, nothing counts as toxic."""
+    """Train on documents outside the held-out fold. Without a toxic label, nothing counts as toxic.
+
+    Features are counted in Spark, and only those that tell the groups apart reach the driver.
+    """
+    checkpoint_root(docs.sparkSession)
     sample, prior = training_sample(docs, labels, toxic, unlabelled)
-    rows = sample.toArrow()
-    sets = [s.values.to_numpy().view(np.uint64) for s in rows.column("features")]
-    return fit(rows.column("is_toxic").to_numpy(), sets, prior)
+    sample = sample.checkpoint()
+    n_toxic, n_other = sample.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).head()
+    if not n_toxic or not n_other:
+        return Model(np.empty(0, np.uint64), np.empty(0), -10.0)
+    counts = (sample.select("is_toxic", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("other"))
+              # A feature of fewer toxic texts can't be clear.
+              .where(F.col("toxic") > CLEAR).toArrow())
+    features, *found = (counts.column(c).to_numpy() for c in ("feature", "toxic", "other"))
+    known = telling_features(features.view(np.uint64), *found, n_toxic, n_other)
+
+    def run(batches):
+        for batch in batches:
+            kept = []
+            for values in batch.column("features"):
+                values = values.values.to_numpy().view(np.uint64)
+                kept.append(np.flatnonzero(np.isin(known, values)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("is_toxic"), pa.array(kept, pa.list_(pa.int32()))], ["is_toxic", "columns"])
+
+    rows = sample.mapInArrow(run, "is_toxic boolean, columns array<int>").toArrow()
+    columns = rows.column("columns").combine_chunks()
+    row = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+    return fit(rows.column("is_toxic").to_numpy(), row, columns.flatten().to_numpy(), known, prior)
 
 
 def score(docs: DataFrame, model: Model, into: str = "toxicity") -> DataFrame:
