@@ -121,6 +121,18 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFr
     return kept.mapInArrow(run, f"{_ddl(kept)}, {added}")
 
 
+def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every row; a NULL text has none."""
+    def run(batches):
+        bpe = codec(ranks_path)
+        for batch in slices(batches):
+            _, rows = bpe.encode(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(rows))], ["doc_id", "n_tokens"])
+
+    kept = docs.select("doc_id", "text")
+    return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, n_tokens long")
+
+
 def decode_texts(tokens: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the text of an array of ids; bytes that are not UTF-8 become U+FFFD."""
     def run(batches):

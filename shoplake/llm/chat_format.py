@@ -7,7 +7,8 @@ listed in the order of their placeholders, each with its reference and the
 number of tokens that the model expands the placeholder to.
 
 Escaping is reversible: a backslash goes between ``<`` and ``|``, one more if
-there are some already, so no text can open or close a turn.
+there are some already, so no text can open or close a turn. Adjacent text
+parts are joined first, so a control string can't hide in the cut between them.
 
 Turns are ordered by ``turn``, then role and content. NULL roles, texts and
 parts count as empty; rows with a NULL ``conv_id`` form one conversation.
@@ -49,6 +50,24 @@ def text_parts(text: str = "text") -> Column:
     return F.array(F.struct(F.lit("text"), F.col(text), *[F.lit(None)] * 5)).cast(f"array<{PART}>")
 
 
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["type"] == "text", F.lit(False))
+
+
+def _join_texts(turns: DataFrame) -> DataFrame:
+    """Make each run of adjacent text parts in ``parts`` one part."""
+    parts, firsts = F.col("parts"), F.col("_firsts")
+    inside = lambda i: _is_text(F.get(parts, i)) & _is_text(F.get(parts, i - 1))
+    starts = F.filter(F.transform(parts, lambda p, i: i), lambda i: ~inside(i))
+
+    def joined(first: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(firsts, number + 1), F.size(parts))
+        texts = F.transform(F.slice(parts, first + 1, end - first), lambda p: p["text"])
+        return F.get(parts, first).withField("text", F.array_join(texts, ""))
+
+    return turns.withColumn("_firsts", starts).withColumn("parts", F.transform(firsts, joined)).drop("_firsts")
+
+
 def _visit(part: Column) -> Column:
     """What a part looks like in the formatted string."""
     return (F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
@@ -71,11 +90,10 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     Returns ``conv_id``, ``n_turns``, ``formatted``, ``loss_spans`` (the UTF-8
     byte ranges of the text that ``loss_role`` wrote) and ``attachments``.
     """
-    is_text = lambda p: F.coalesce(p["type"] == "text", F.lit(False))
-    visited = turns.select(
+    given = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.filter(F.coalesce("parts", F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull()).alias("parts")
-    ).withColumn("written", F.transform("parts", _visit))
+        F.filter(F.coalesce("parts", F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull()).alias("parts"))
+    visited = _join_texts(given).withColumn("written", F.transform("parts", _visit))
     head = F.concat(F.lit(OPEN), _escape_role(F.col("role")), F.lit("\n"))
     rendered = visited.select(
         "conv_id", "turn", "role", "parts", "written", F.octet_length(head).alias("head"),
@@ -87,9 +105,9 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     placed = rendered.withColumn("base", base).withColumn("position", F.row_number().over(order))
     before = lambda i: F.octet_length(F.array_join(F.slice("written", F.lit(1), i), ""))
     spans = F.transform("parts", lambda p, i: F.struct(
-        (F.col("base") + before(i)).alias("start"), (F.col("base") + before(i + 1)).alias("end"), is_text(p).alias("text")))
+        (F.col("base") + before(i)).alias("start"), (F.col("base") + before(i + 1)).alias("end"), _is_text(p).alias("text")))
     spans = F.when(F.col("role") == loss_role, F.filter(spans, lambda s: s["text"]))
-    attachments = F.transform(F.filter("parts", lambda p: ~is_text(p)), lambda p: F.struct(
+    attachments = F.transform(F.filter("parts", lambda p: ~_is_text(p)), lambda p: F.struct(
         p["type"].alias("type"), p["ref"].alias("ref"), _expanded_tokens(p).alias("tokens")))
     whole = placed.select("conv_id", F.struct("position", "rendered", spans.alias("spans"), attachments.alias("files"))
                           .alias("t")).groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("t"))

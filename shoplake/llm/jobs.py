@@ -42,12 +42,17 @@ def url_filter_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packing_job(spark: SparkSession, root: str) -> DataFrame:
-    """Token-budget batches of all documents for a byte-level model: a token per byte and an end token."""
+    """Token-budget batches of all documents, measured in byte-level BPE tokens."""
     return pack_documents(spark, read_table(spark, root, "documents"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    return length_buckets.pack(docs, F.octet_length("text") + 1, work_dir(spark, "sequences"))
+    """Pack every document with an end token, which is all that an empty or NULL text has.
+
+    ``start`` and ``length`` are places in the ids that :func:`byte_bpe.encode_texts` gives, and the end token.
+    """
+    counted = byte_bpe.count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return length_buckets.pack(counted, F.col("n_tokens") + 1, work_dir(spark, "sequences"))
 
 
 def exact_dedup_job(spark: SparkSession, root: str) -> DataFrame:

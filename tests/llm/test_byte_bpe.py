@@ -3,13 +3,14 @@
 import hashlib
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
-from shoplake.llm import byte_bpe
+from shoplake.llm import byte_bpe, jobs
 
 # Made-up texts with awkward characters, spaces and control strings.
 TEXTS = ["", None, " ", "a", "Hello world, it's   fine\n\n  ok ", "héé    x   y　 z", "日本語 text 🙂🙂 é",
@@ -72,3 +73,14 @@ def test_dataframe_round_trip(spark, ranks_path, reference):
         assert r.ids_sha256 == hashlib.sha256(np.array(want, "<u4").tobytes()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256((TEXTS[r.doc_id] or "").encode()).hexdigest()
     assert byte_bpe.round_trip(docs.limit(0), ranks_path).count() == 0
+
+
+def test_packing_covers_every_token(spark, reference):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)) + [(0, "again"), (None, "x y")], "doc_id long, text string")
+    packed = defaultdict(int)
+    for r in jobs.pack_documents(spark, docs).collect():
+        packed[r.doc_id] += r.length
+    want = defaultdict(int)
+    for r in docs.collect():
+        want[r.doc_id] += len(reference.encode_ordinary(r.text or "")) + 1
+    assert packed == want
