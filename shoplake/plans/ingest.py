@@ -270,14 +270,14 @@ SELECT line_id, entity, row_number() OVER (PARTITION BY entity ORDER BY landed_a
 FROM landed_csv_lines WHERE line_no > 1 AND line <> ''
 """
 
-_KEPT = f"""
+KEPT_LINES_SQL = f"""
 SELECT *, CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS key,
        row_number() OVER (PARTITION BY entity ORDER BY landed_at, line_id) AS position
 FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')}) WHERE field_count <= width
 """
 
 REPAIR_KEYS_SQL = f"""
-WITH k AS ({_KEPT}),
+WITH k AS ({KEPT_LINES_SQL}),
 r AS (SELECT DISTINCT entity FROM (SELECT entity, key FROM k GROUP BY ALL HAVING count(*) > 1))
 SELECT line_id, k.entity, key AS key_before,
        CASE WHEN r.entity IS NOT NULL THEN position ELSE key END AS key_after
@@ -332,7 +332,7 @@ SELECT line_id, entity, batch_id, reason, CASE WHEN reason = 'bad_value' THEN fa
                       AND ({_convert_sql('fields[1]', 'bigint')}) IS NULL THEN 'null_key'
                  WHEN failed IS NOT NULL THEN 'bad_value' END AS reason
   FROM (SELECT *, {_first_failed_sql()} AS failed
-        FROM (SELECT *, entity IN (SELECT entity FROM ({_KEPT}) GROUP BY entity, key HAVING count(*) > 1) AS renumbered
+        FROM (SELECT *, entity IN (SELECT entity FROM ({KEPT_LINES_SQL}) GROUP BY entity, key HAVING count(*) > 1) AS renumbered
               FROM ({_PARSED.replace('SOURCE', '(' + _ACCEPTED + ')')}))))
 WHERE reason IS NOT NULL
 """
@@ -342,12 +342,12 @@ WITH dl AS (SELECT entity, count(*) AS deliveries, count(*) FILTER (WHERE accept
                    count(*) FILTER (WHERE header_ok AND NOT accepted) AS repeats,
                    count(*) FILTER (WHERE NOT header_ok) AS header_mismatches
             FROM ({_STAGING_DELIVERIES}) GROUP BY entity),
-k AS (SELECT entity, count(*) AS kept_lines FROM ({_KEPT}) GROUP BY entity),
+k AS (SELECT entity, count(*) AS kept_lines FROM ({KEPT_LINES_SQL}) GROUP BY entity),
 q AS (SELECT entity, count(*) FILTER (WHERE reason = 'too_many_fields') AS too_many_fields,
              count(*) FILTER (WHERE reason = 'null_key') AS null_key,
              count(*) FILTER (WHERE reason = 'bad_value') AS bad_value
       FROM ({QUARANTINE_BAD_ROWS_SQL}) GROUP BY entity),
-r AS (SELECT DISTINCT entity FROM (SELECT entity, key FROM ({_KEPT}) GROUP BY ALL HAVING count(*) > 1))
+r AS (SELECT DISTINCT entity FROM (SELECT entity, key FROM ({KEPT_LINES_SQL}) GROUP BY ALL HAVING count(*) > 1))
 SELECT dl.entity, deliveries, accepted, repeats, header_mismatches, coalesce(kept_lines, 0) AS kept_lines,
        coalesce(too_many_fields, 0) AS too_many_fields, coalesce(null_key, 0) AS null_key,
        coalesce(bad_value, 0) AS bad_value, r.entity IS NOT NULL AS renumbered

@@ -1,10 +1,11 @@
-"""Jobs for recommendations and reminders: products bought together, abandoned carts."""
+"""Jobs on what customers do: products bought together, abandoned carts, visits."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.visits import customer_visits
 from shoplake.plans.facts import HISTORY_CLOSE
 from shoplake.sources.tables import shop_tables
 
@@ -63,3 +64,20 @@ WHERE NOT EXISTS (SELECT 1 FROM customer_behaviour e WHERE e.customer_id = a.cus
   AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = a.customer_id AND o.product_id = a.product_id
                   AND o.order_date >= a.last_added AND o.order_date <= '{HISTORY_CLOSE}')
 """
+
+
+def customer_visits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's events grouped into visits, with what every visit led to."""
+    return customer_visits(shop_tables(spark, root).events)
+
+
+CUSTOMER_VISITS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM customer_behaviour WHERE customer_id IS NOT NULL AND event_timestamp IS NOT NULL),
+s AS (SELECT *, event_timestamp > lag(event_timestamp) OVER (PARTITION BY customer_id ORDER BY event_timestamp)
+                                  + INTERVAL 30 MINUTE AS opens FROM e),
+v AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY customer_id ORDER BY event_timestamp) AS visit FROM s)
+SELECT customer_id, min(event_timestamp) AS visit_start, max(event_timestamp) AS visit_end, count(*) AS events,
+       count(DISTINCT product_id) AS products, count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM v GROUP BY customer_id, visit
+"""
