@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from shoplake.llm.columns import gather, slices
-from shoplake.llm.pieces import PieceEncoder
+from shoplake.llm.pieces import CACHED_PIECES, PieceEncoder
 
 # The public split pattern of this family of vocabularies: contractions,
 # letters, digits, other characters, and white space.
@@ -48,7 +48,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class ByteBpe:
     """Encoder and decoder for one table of ranks."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached: int = CACHED_PIECES):
         table = byte_characters()
         name = {token: "".join(table[b] for b in token) for token in ranks}
         # A pair merges when its joined bytes are a token; the lowest rank goes first.
@@ -59,7 +59,7 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(pattern), behavior="isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._encoder = PieceEncoder(tokenizer)
+        self._encoder = PieceEncoder(tokenizer, cached)
         back = {c: b for b, c in enumerate(table)}
         tokens = [b""] * (max(ranks.values()) + 1)
         for written, rank in tokenizer.get_vocab().items():
@@ -97,9 +97,9 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def codec(ranks_path: str) -> ByteBpe:
+def codec(ranks_path: str, cached: int = CACHED_PIECES) -> ByteBpe:
     """The codec of a rank file, built once per Python worker."""
-    return ByteBpe(read_ranks(ranks_path))
+    return ByteBpe(read_ranks(ranks_path), cached=cached)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -122,9 +122,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFr
 
 
 def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row; a NULL text has none."""
+    """``doc_id`` and ``n_tokens`` of every row; a NULL text has none.
+
+    Counting is a small part of longer jobs whose workers live on, so it keeps fewer pieces in memory.
+    """
     def run(batches):
-        bpe = codec(ranks_path)
+        bpe = codec(ranks_path, CACHED_PIECES // 10)
         for batch in slices(batches):
             _, rows = bpe.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(rows))], ["doc_id", "n_tokens"])
