@@ -270,12 +270,16 @@ def _link_texts(docs: DataFrame, work: str, words: int, percent: int, region_doc
         return spark.read.parquet(f"{work}/{name}")
 
     counts = stored(shared_documents(docs, words, percent), "counts")
-    sets = stored(document_sets(docs, counts.where("shared AND doc_id IS NOT NULL"), words), "sets")
-    # Sets get numbers of their own to be joined by, as an id may stand for several texts.
-    distinct = stored(sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("shingles").alias("shingles"))
-                      .withColumn("number", F.monotonically_increasing_id()), "distinct")
-    numbered = distinct.select(F.col("number").alias("doc_id"), "shingles")
-    rows = stored(numbered.join(candidate_regions(numbered, percent), "doc_id"), "regions")
+    # Rows get numbers of their own to be joined by, as an id may stand for several texts.
+    sets = stored(document_sets(docs, counts.where("shared AND doc_id IS NOT NULL"), words)
+                  .withColumn("number", F.monotonically_increasing_id()), "sets")
+    # Which sets to take, and their regions, are small tables of known size, so that
+    # Spark moves the shingles only where these are too large to broadcast.
+    distinct = stored(sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "number")).alias("row")).select(
+        "set_id", F.struct("row.doc_id", "row.text_hash").alias("first"), "row.number"), "distinct")
+    numbered = stored(sets.join(distinct.select("number"), "number", "left_semi")
+                      .select(F.col("number").alias("doc_id"), "shingles"), "shingles")
+    rows = numbered.join(stored(candidate_regions(numbered, percent), "regions"), "doc_id")
 
     links, pairs = [], []
     while True:
