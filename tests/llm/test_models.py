@@ -80,16 +80,39 @@ def test_top_k_equals_brute_force(spark, blocks):
     vectors = {i: rnd.normal(0, 0.2, 24).round(2) for i in range(300)}
     vectors.update({i: vectors[7] for i in range(300, 330)})
     rows = [(i, v.tolist(), i) for i, v in vectors.items()]
+    # Two ids repeat, and one of them is a query's.
+    repeats = [(5, vectors[5]), (20, vectors[20]), (20, vectors[21])]
     rows += [(1000, None, 0), (1001, [None] * 24, 0), (1002, [float("nan")] * 24, 0), (1003, [float("inf")] * 24, 0), (None, [9.0] * 24, 0),
-             (5, vectors[5].tolist(), 1), (2000, [1.0, 2.0], 0), (2010, [3.0, 1.0], 0), (2020, [], 0)]
+             (2000, [1.0, 2.0], 0), (2010, [3.0, 1.0], 0), (2020, [], 0)] + [(i, v.tolist(), 1) for i, v in repeats]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score long")
     got = segment_search.top_k(segment_search.usable_vectors(df), F.col("vec_id") % 10 == 0, 5, *blocks).collect()
-    whole = {i: np.floor(v * 256) for i, v in vectors.items()}
-    whole.update({2000: np.array([256.0, 512]), 2010: np.array([768.0, 256])})
-    want = set()
-    for q in whole:
+    whole = [(i, np.floor(v * 256)) for i, v in [*vectors.items(), *repeats]] + [(2000, np.array([256.0, 512])), (2010, np.array([768.0, 256]))]
+    want = []
+    for n, (q, own) in enumerate(whole):
         if q % 10 == 0:
-            best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))[:5]
-            want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
-    assert {tuple(r) for r in got} == want and len(got) == len(want)
+            best = sorted((-int(own @ v), i) for m, (i, v) in enumerate(whole) if m != n and len(v) == len(own))[:5]
+            want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in got) == sorted(want)
     assert segment_search.top_k(segment_search.usable_vectors(df.limit(0)), F.lit(True), 5).count() == 0
+
+
+def test_blocks_meet_in_separate_tasks(spark):
+    # Small shuffles are put into one task, where blocks would meet in any case.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        df = spark.range(60).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.col("id").cast("double")).alias("embedding"))
+        got = segment_search.top_k(segment_search.usable_vectors(df, 1), F.col("vec_id") % 10 == 0, 2, 7, 3).collect()
+    finally:
+        spark.conf.set(setting, before)
+    best = {q: [59, 58] for q in range(10, 60, 10)} | {0: [1, 2]}
+    assert sorted(tuple(r) for r in got) == [(q, rank, i, 1 + q * i) for q in sorted(best) for rank, i in enumerate(best[q], 1)]
+
+
+def test_large_scores_are_exact(spark):
+    # Inner products between 2^53 and 2^63, which differ by less than a double can tell, and one beyond a long.
+    vectors = {0: [2.0**21, 3 / 256], 1: [2.0**21, 1 / 256], 2: [2.0**21, 2 / 256], 3: [2.0**21, 3 / 256], 4: [2.0**40, 0.0]}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = segment_search.top_k(segment_search.usable_vectors(df), F.col("vec_id") == 0, 4).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(4, 2**63 - 1), (3, 2**58 + 9), (2, 2**58 + 6), (1, 2**58 + 3)]
