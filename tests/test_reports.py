@@ -10,6 +10,7 @@ from compare import assert_same_rows, data_dir
 from shoplake.operators import analytics, cleaning, profiles
 from shoplake.operators.quality import QualityGateError
 from shoplake.plans import reports
+from shoplake.operators import propensity
 from shoplake.plans.models import propensity_holdout_auc
 from shoplake.schemas import BEHAVIOUR, CUSTOMERS, ORDERS, PRODUCTS, REVIEWS
 
@@ -134,3 +135,21 @@ def test_repeat_purchase_rate_by_hand(spark):
     products = spark.createDataFrame([(1, "toys"), (2, "toys")], "product_id long, category string")
     got = analytics.repeat_purchase_rate(orders, products).orderBy("month").collect()
     assert [tuple(r) for r in got] == [("toys", dt.date(2024, 1, 1), 2, 1, 0.5), ("toys", dt.date(2024, 2, 1), 1, 0, 0.0)]
+
+
+def test_propensity_features_shuffle_the_activity_once(spark):
+    # Made-up events, orders and reviews of two customers.
+    time = lambda df: df.withColumn(df.columns[-1], F.to_timestamp(df.columns[-1]))
+    events = time(spark.createDataFrame([(1, 10, "view", "2024-01-01"), (1, 10, "click", "2024-01-03"), (1, 20, None, "2024-01-02"),
+                                         (2, 10, "view", "2024-02-02"), (None, 10, "view", "2024-01-01")],
+                                        "customer_id long, product_id long, event_type string, event_timestamp string"))
+    orders = time(spark.createDataFrame([(1, 20, "2024-01-04"), (1, 10, "2024-01-07"), (2, 20, "2024-01-08"), (2, 30, "2024-01-01")],
+                                        "customer_id long, product_id long, order_date string"))
+    reviews = time(spark.createDataFrame([(10, 4, "2024-01-02"), (10, 1, "2024-01-09")], "product_id long, rating int, review_timestamp string"))
+    got = propensity.pair_features(events, orders, reviews, "2024-01-05", "2024-01-08")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(customer_id" in line for line in plan.splitlines()) == 1
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 10, 1, 1, 0, 0, 0, 2.0, 0, 3, 1, 4.0, 1, 0, 1.0),
+        (1, 20, 0, 0, 0, 0, 1, 3.0, 1, 3, 1, 0.0, 0, 1, 0.0),
+        (2, 30, 0, 0, 0, 0, 0, 3650.0, 1, 0, 1, 0.0, 0, 1, 0.0)]
