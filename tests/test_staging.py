@@ -9,7 +9,7 @@ from landed import landed
 from shoplake.operators.quality import QualityGateError
 from shoplake.plans.pipeline import StagingFailedError, fact_path, gate_report, run_pipeline
 from shoplake.plans.fact_load import read_fact
-from shoplake.plans.staging import StagingError, read_staged, replace_validated, stage, staging_reports
+from shoplake.plans.staging import StagingError, read_staged, replace_validated, stage, stage_all, staging_reports
 from shoplake.schemas import CUSTOMERS, ENTITIES, PRODUCTS
 from shoplake.session import work_dir
 from shoplake.sources import landing as zone
@@ -47,6 +47,20 @@ def test_stage_loads_clean_rows(spark):
     assert rows[20].stock_quantity == 100
 
 
+def test_entities_are_staged_together_with_their_own_keys(spark):
+    root = work_dir(spark, "test-stage-all")
+    send = lambda batch, line, customers, orders: zone.land(spark, landed(spark, [
+        ("customers", batch, batch, [HEADERS["customers"], *customers]), ("orders", batch, batch, [HEADERS["orders"], *orders])], line), f"{root}/landing", HEADERS)
+    run = lambda: {r["entity"]: (r["status"], r.get("rows"), r.get("new_lines"), r["rows_loaded"])
+                   for r, error in stage_all(spark, f"{root}/landing", f"{root}/warehouse", ["customers", "products", "orders"])}
+    # Only the customers' keys repeat.
+    send(1, 1, ["7,a,,,,,,", "7,b,,,,,,"], ["5,7,1,,,"])
+    assert run() == {"customers": ("loaded", 2, 2, 2), "products": ("skipped", None, None, 0), "orders": ("loaded", 1, 1, 1)}
+    send(2, 20, ["9,c,,,,,,"], ["6,9,1,,,", "8,9,1,not a time,,"])
+    assert run() == {"customers": ("loaded", 3, 1, 3), "products": ("skipped", None, None, 0), "orders": ("loaded", 3, 2, 2)}
+    assert staged_keys(spark, root) == [1, 2, 9] and staged_keys(spark, root, "orders") == [5, 6]
+
+
 def staged_keys(spark, root, name="customers"):
     return sorted(r[0] for r in read_staged(spark, f"{root}/warehouse", name).collect())
 
