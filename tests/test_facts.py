@@ -127,6 +127,16 @@ def test_rounding_matches_exact_half_away_from_zero_for_all_small_means(spark):
     assert got.where(F.col("r") != exact).count() == 0
 
 
+def test_drift_counts_rows_once_and_nulls_as_equal(spark):
+    row = lambda customer, rating=4.0, country="RO": (10, customer, "Lamp", None, "click", "no", rating, country, T1)
+    stored = spark.createDataFrame([row(1), row(1), row(None), row(2, 3.0), row(2, 3.0), row(3, None)], schemas.FACT)
+    rebuilt = spark.createDataFrame([row(1), row(None), row(None), row(2), row(3), row(4, None, None)], schemas.FACT)
+    want = [("stale", *row(2, 3.0)), ("stale", *row(3, None)), ("missing", *row(2)), ("missing", *row(3)), ("missing", *row(4, None, None))]
+    assert sorted(map(tuple, jobs.fact_drift(stored, rebuilt).collect()), key=repr) == sorted(want, key=repr)
+    assert jobs.fact_drift(stored, rebuilt.limit(0)).count() == 4
+    assert jobs.fact_drift(stored.limit(0), rebuilt.limit(0)).isEmpty()
+
+
 def test_audited_load_quarantines_and_takes_again(spark, tmp_path):
     row = lambda product, customer, rating=4.0, time=T1: (product, customer, "Lamp", "Home", "click", "no", rating, "RO", time)
     products = spark.createDataFrame([(10,)], "product_id long")

@@ -31,6 +31,11 @@ def test_cutoff_filter_is_pushed_to_the_scan(spark, data_root):
     assert "LessThan(event_timestamp,2024-07-01" in text
 
 
+def test_drift_plans_the_rebuild_once(spark, data_root):
+    text = plan_text(facts.fact_rebuild_drift_job(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Location: .*customer_behaviour\.parquet", text)) == 1
+
+
 def test_numbering_has_no_single_partition_window(spark, data_root):
     for df in [ingest.arrival_row_numbers_job(spark, data_dir("sf0.01")),
                ingest.repair_keys_job(spark, data_dir("sf0.01"))]:
