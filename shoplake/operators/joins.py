Customer visits (customer_visits): place events by customer and day once

Symptom: every event was shuffled six times on the way to its visit, and a row for every customer's day six times more.
Evidence: over 0.04 GB the query wrote 637 MB and read 734 MB of shuffle data. Removing repeats, two lookups of linked days and the order within a day each placed the rows anew.
Fix: events are placed by customer and day once, and one sort serves repeats and visits. Only days with an event near midnight are linked to others. Lookups can leave rows where they are if spreading null keys isn't needed.
Effect: at 1 GB of input CPU 953 -> 479 s, shuffle 6.61 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3910 -> 1669 s, shuffle 40.35 -> 11.48 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.13 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 795 -> 506 s, shuffle 5.97 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.35 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -31,11 +31,17 @@ def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``left`` to ``right`` on the named ``keys`` (``how`` is ``left``,
     ``left_anti`` or ``left_semi``), spreading ``left`` rows with a NULL key.
 
+    With ``buckets=0`` they are not spread, for keys that are never NULL or hold a
+    column that spreads them anyway: rows already placed by the keys then stay there.
+
     Output columns: those of ``left`` in their order, then (for ``left``) the
     non-key columns of ``right``.
     """
     if how not in ("left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
+    added = [c for c in right.columns if c not in keys] if how == "left" else []
+    if buckets == 0:
+        return left.join(right, list(keys), how).select(*left.columns, *added)
     spread = F.when(_any_null(keys),
                     F.pmod(F.spark_partition_id().cast("long"), F.lit(buckets)) + 1
                     ).otherwise(F.lit(0))
@@ -44,5 +50,4 @@ def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "l
     # join filter, leaving the key alone to decide the partition again.
     salted_right = right.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(1)))
     joined = salted_left.join(salted_right, [*keys, SALT], how)
-    added = [c for c in right.columns if c not in keys] if how == "left" else []
     return joined.select(*left.columns, *added)

@@ -14,6 +14,7 @@ def test_lookup_matches_plain_join(spark):
         want = sorted(map(tuple, left.join(right, "k", how).select(
             *left.columns, *(["w"] if how == "left" else [])).collect()), key=repr)
         assert got == want, how
+        assert sorted(map(tuple, lookup(left, right, ["k"], how, buckets=0).collect()), key=repr) == want, how
 
 
 def test_null_keys_spread_over_partitions(spark):

@@ -5,7 +5,7 @@ import re
 from contextlib import redirect_stdout
 
 from compare import data_dir
-from shoplake.plans import facts, ingest, reports
+from shoplake.plans import facts, ingest, recommendations, reports
 
 
 def plan_text(df) -> str:
@@ -36,6 +36,13 @@ def test_drift_plans_the_rebuild_once(spark, data_root):
     assert len(re.findall(r"Location: .*customer_behaviour\.parquet", text)) == 1
 
 
+def test_visits_place_and_sort_events_by_day_once(spark, data_root):
+    text = plan_text(recommendations.customer_visits_job(spark, data_dir("sf0.001")))
+    steps = text[:text.index("\n\n\n")]
+    assert steps.count("Exchange") <= 7, steps
+    assert "_null_key_salt" not in text
+
+
 def test_numbering_has_no_single_partition_window(spark, data_root):
     for df in [ingest.arrival_row_numbers_job(spark, data_dir("sf0.01")),
                ingest.repair_keys_job(spark, data_dir("sf0.01"))]:

@@ -73,6 +73,16 @@ def test_visits_cross_midnight_and_count_repeats_once(spark):
     assert sorted(map(tuple, customer_visits(events).collect())) == sorted(want)
 
 
+def test_visits_with_a_pause_of_days_reused_ids_and_null_columns(spark):
+    at = lambda d, h: day(d) + dt.timedelta(hours=h)
+    rows = [(1, 7, 1, "view", at(1, 12)), (1, 7, 2, "view", at(1, 12)), (1, 7, 2, None, at(1, 12)), (1, 7, 2, None, at(1, 12)),
+            (2, 7, None, "add_to_cart", at(3, 12)), (3, 7, 1, "purchase", at(5, 13)), (4, 7, 1, "purchase", at(7, 1)), (5, 8, 1, "view", at(3, 0))]
+    events = spark.createDataFrame(rows, "behavior_id long, customer_id long, product_id long, event_type string, event_timestamp timestamp")
+    want = [(7, at(1, 12), at(3, 12), 4, 2, 1, 0), (7, at(5, 13), at(7, 1), 2, 1, 0, 2), (8, at(3, 0), at(3, 0), 1, 1, 0, 0)]
+    assert sorted(map(tuple, customer_visits(events, dt.timedelta(days=2)).collect())) == want
+    assert customer_visits(events.limit(0)).isEmpty()
+
+
 def test_visits_job(spark):
     folder = data_dir("sf0.001")
     assert assert_same_rows(customer_visits_job(spark, folder), CUSTOMER_VISITS_SQL, folder) > 0
